@@ -35,6 +35,7 @@ def build_session(
         builder = builder.master(master)
     conf = {
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -94,3 +95,23 @@ def run_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     where = data_dir if "://" in data_dir else os.path.abspath(data_dir)
     tag = hashlib.sha1(where.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{workspace_dir(spark)}/{tag}/{name}"
+
+
+def input_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short digest of the files under ``paths`` (names, sizes and
+    modification times), so stored intermediate results are reused only
+    while their inputs are unchanged."""
+    sc = spark.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    digest = hashlib.sha1()
+    for path in paths:
+        hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(conf)
+        files = fs.listFiles(hadoop_path, True)
+        entries = []
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode("utf-8"))
+    return digest.hexdigest()[:12]

@@ -75,7 +75,9 @@ def write_keyed_table(
     existing = try_read_table(spark, path) if mode == "upsert" else None
     writer_options = dict(options or {})
     if existing is None:
-        (new.write.mode("overwrite").options(**writer_options)
+        # Grouping rows by bucket first writes one file per bucket folder
+        # instead of one per task and bucket.
+        (new.repartition(BUCKET_COLUMN).write.mode("overwrite").options(**writer_options)
             .partitionBy(BUCKET_COLUMN).parquet(path))
         return
     if BUCKET_COLUMN not in existing.columns:
@@ -88,6 +90,6 @@ def write_keyed_table(
     # written to reliable checkpoint storage; the overwrite then reads that.
     checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").options(**writer_options)
+    (merged.repartition(BUCKET_COLUMN).write.mode("overwrite").options(**writer_options)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET_COLUMN).parquet(path))
