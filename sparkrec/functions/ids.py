@@ -16,3 +16,10 @@ def natural_key_id(*cols: Column | str) -> Column:
     """128-bit hex digest of the natural key ``cols``."""
     parts = [(F.col(c) if isinstance(c, str) else c).cast("string") for c in cols]
     return F.md5(F.to_json(F.array(*parts)))
+
+
+def slot_id(base_id: Column, day: Column, hour: Column) -> Column:
+    """Id of one weekly slot of a keyed row: the row's id, then day and hour.
+
+    The digest is computed once per row and shared by its 168 slots."""
+    return F.concat(base_id, F.lit("-"), day.cast("string"), F.lit("-"), hour.cast("string"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkrec.functions.ids import natural_key_id
+from sparkrec.functions.ids import natural_key_id, slot_id
 from sparkrec.functions.text import scrub_newlines
 
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -34,15 +34,13 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE_PATTERN), parsed)
 
 
-def unique_reviews(records: DataFrame) -> DataFrame:
-    """Review records with repeated deliveries removed (one per review_id)."""
-    return records.dropDuplicates(["review_id"])
-
-
 def typed_reviews(records: DataFrame, dedupe: bool = True) -> DataFrame:
-    """The reviews table: eight columns, votes flattened, the date parsed."""
-    src = unique_reviews(records) if dedupe else records
-    return src.select(
+    """The reviews table: eight columns, votes flattened, the date parsed.
+
+    Records sharing a review_id are exact copies, so after projecting to the
+    stored columns they are equal rows and a hash ``distinct`` (aggregated
+    partially before its shuffle) leaves one per review_id."""
+    typed = records.select(
         "user_id",
         "review_id",
         F.col("votes.cool").cast("int").alias("votes_cool"),
@@ -52,6 +50,7 @@ def typed_reviews(records: DataFrame, dedupe: bool = True) -> DataFrame:
         parse_iso_date(F.col("date")).alias("review_date"),
         F.col("votes.useful").cast("int").alias("votes_useful"),
     )
+    return typed.distinct() if dedupe else typed
 
 
 def typed_reviews_from_cells(cells: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def typed_reviews_from_cells(cells: DataFrame) -> DataFrame:
         cell("stars").try_cast("int").alias("stars"),
         parse_iso_date(cell("date")).alias("review_date"),
         cell("votes_useful").try_cast("int").alias("votes_useful"),
-    ).dropDuplicates(["review_id"])
+    ).distinct()
 
 
 def typed_businesses(records: DataFrame) -> DataFrame:
@@ -99,7 +98,7 @@ def typed_users(records: DataFrame) -> DataFrame:
 def typed_checkins(slots: DataFrame) -> DataFrame:
     """The check-ins table: long slots with a rerun-stable row id."""
     return slots.select(
-        natural_key_id("business_id", "day", "hour").alias("id"),
+        slot_id(natural_key_id("business_id"), F.col("day"), F.col("hour")).alias("id"),
         "business_id",
         F.col("day").cast("int").alias("day"),
         F.col("hour").cast("int").alias("hour"),

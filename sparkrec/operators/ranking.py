@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkrec.functions.ids import natural_key_id
+from sparkrec.functions.ids import natural_key_id, slot_id
 from sparkrec.operators.checkins import WEEK_COLUMN, explode_week
 
 RATING_TYPE = "decimal(6,2)"
@@ -43,11 +43,12 @@ def round_rating(c: Column) -> Column:
 
 def ratings(records: DataFrame) -> DataFrame:
     """One rating per distinct review with stars:
-    ``(review_id, user_id, business_id, stars)``."""
+    ``(review_id, user_id, business_id, stars)``. Copies of a review are
+    equal rows, so a hash ``distinct`` removes them."""
     return (
         records.select("review_id", "user_id", "business_id", "stars")
-        .dropDuplicates(["review_id"])
         .where(F.col("stars").isNotNull())
+        .distinct()
     )
 
 
@@ -145,8 +146,8 @@ def attach_weeks(recs: DataFrame, weeks: DataFrame) -> DataFrame:
     """
     joined = recs.join(weeks.select("business_id", WEEK_COLUMN), "business_id")
     cols = [c for c in SERVING_COLUMNS if c != "uid"]
-    long = explode_week(joined, cols)
+    long = explode_week(joined.withColumn("_rec", natural_key_id("user_id", "business_id")), ["_rec", *cols])
     return long.select(
-        natural_key_id("user_id", "business_id", "day", "hour").alias("uid"),
+        slot_id(F.col("_rec"), F.col("day"), F.col("hour")).alias("uid"),
         *cols, "day", "hour", "checkin",
     )

@@ -138,7 +138,7 @@ SELECT business_id, day, hour, checkin FROM grid
 
 LOAD_CHECKINS_SQL = f"""
 WITH {LOCAL_GRID_CTES}
-SELECT md5(to_json([business_id, CAST(day AS VARCHAR), CAST(hour AS VARCHAR)])) AS id,
+SELECT md5(to_json([business_id])) || '-' || CAST(day AS VARCHAR) || '-' || CAST(hour AS VARCHAR) AS id,
        business_id, day, hour, checkin
 FROM grid
 """

@@ -41,9 +41,9 @@ def favourite_alerts(positions: DataFrame, favourites: DataFrame, meters: float
     """Alerts for positions strictly within ``meters`` of one of the user's
     saved favourites, one per (event, favourite). Works on a stream or a
     batch of positions."""
-    places = favourites.dropDuplicates(["user_id", "favourite_order"]).select(
+    places = favourites.select(
         "user_id", "favourite_order", "business_id", "name", "full_address", "latitude", "longitude"
-    )
+    ).distinct()
     points = positions.select("event_id", "ts", "user_id", "latitude", "longitude")
     pairs = within_radius(points, places, meters, on=["user_id"])
     alerts = pairs.select(
