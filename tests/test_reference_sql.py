@@ -1,0 +1,64 @@
+"""Each job with a fixed answer returns exactly the rows of its reference SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from sparkrec.plans import alerts, checkins, ingest, model, places, recommend
+from tests.conftest import rows_of, sql_rows
+
+CASES = [
+    ("frequent_states", checkins.frequent_states, checkins.FREQUENT_STATES_SQL),
+    ("checkin_slots_long", checkins.checkin_slots_long, checkins.CHECKIN_SLOTS_LONG_SQL),
+    ("normalize_checkins", checkins.normalize_checkins, checkins.NORMALIZE_CHECKINS_SQL),
+    ("load_checkins", checkins.load_checkins, checkins.LOAD_CHECKINS_SQL),
+    ("daily_checkin_profile", checkins.daily_checkin_profile, checkins.DAILY_CHECKIN_PROFILE_SQL),
+    ("attach_region", places.attach_region, places.ATTACH_REGION_SQL),
+    ("place_labels", places.place_labels, places.PLACE_LABELS_SQL),
+    ("state_bounding_boxes", places.state_bounding_boxes, places.STATE_BOUNDING_BOXES_SQL),
+    ("load_sample_points", places.load_sample_points, places.LOAD_SAMPLE_POINTS_SQL),
+    ("point_bounding_box", places.point_bounding_box, places.POINT_BOUNDING_BOX_SQL),
+    ("marker_grid_clusters", places.marker_grid_clusters, places.MARKER_GRID_CLUSTERS_SQL),
+    ("sample_point_labels", places.sample_point_labels, places.SAMPLE_POINT_LABELS_SQL),
+    ("places_within_radius", places.places_within_radius, places.PLACES_WITHIN_RADIUS_SQL),
+    ("json_to_csv_reviews", ingest.json_to_csv_reviews, ingest.JSON_TO_CSV_REVIEWS_SQL),
+    ("json_to_csv_users", ingest.json_to_csv_users, ingest.JSON_TO_CSV_USERS_SQL),
+    ("load_reviews", ingest.load_reviews, ingest.LOAD_REVIEWS_SQL),
+    ("csv_to_reviews", ingest.csv_to_reviews, ingest.CSV_TO_REVIEWS_SQL),
+    ("load_businesses", ingest.load_businesses, ingest.LOAD_BUSINESSES_SQL),
+    ("load_users", ingest.load_users, ingest.LOAD_USERS_SQL),
+    ("user_lookup", recommend.user_lookup, recommend.USER_LOOKUP_SQL),
+    ("enrich_predictions", recommend.enrich_predictions, recommend.ENRICH_PREDICTIONS_SQL),
+    ("rank_within_user_state", recommend.rank_within_user_state, recommend.RANK_WITHIN_USER_STATE_SQL),
+    ("recommend", recommend.recommend, recommend.RECOMMEND_SQL),
+    ("recommendation_checkins", recommend.recommendation_checkins, recommend.RECOMMENDATION_CHECKINS_SQL),
+    ("state_map_markers", recommend.state_map_markers, recommend.STATE_MAP_MARKERS_SQL),
+    ("rating_series", recommend.rating_series, recommend.RATING_SERIES_SQL),
+    ("user_state_map_centres", recommend.user_state_map_centres, recommend.USER_STATE_MAP_CENTRES_SQL),
+    ("recommendations_for_users", recommend.recommendations_for_users, recommend.RECOMMENDATIONS_FOR_USERS_SQL),
+    ("checkins_for_users", recommend.checkins_for_users, recommend.CHECKINS_FOR_USERS_SQL),
+    ("user_coverage", recommend.user_coverage, recommend.USER_COVERAGE_SQL),
+    ("user_checkin_charts", recommend.user_checkin_charts, recommend.USER_CHECKIN_CHARTS_SQL),
+    ("read_best_params", model.read_best_params, model.READ_BEST_PARAMS_SQL),
+    ("rating_matrix_summary", model.rating_matrix_summary, model.RATING_MATRIX_SUMMARY_SQL),
+    ("split_ratings", model.split_ratings, model.SPLIT_RATINGS_SQL),
+    ("candidate_pairs", model.candidate_pairs, model.CANDIDATE_PAIRS_SQL),
+    ("proximity_alerts", alerts.proximity_alerts, alerts.PROXIMITY_ALERTS_SQL),
+    ("latest_alert", alerts.latest_alert, alerts.LATEST_ALERT_SQL),
+    ("recommendation_proximity_alerts", alerts.recommendation_proximity_alerts,
+     alerts.RECOMMENDATION_PROXIMITY_ALERTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, sf001, name, job, sql):
+    got = rows_of(job(spark, sf001))
+    expected = sql_rows(sf001, sql)
+    assert len(got) == len(expected)
+    assert got == expected
+
+
+def test_rerun_of_a_stored_load_changes_nothing(spark, sf001):
+    first = rows_of(ingest.load_reviews(spark, sf001))
+    again = rows_of(ingest.load_reviews(spark, sf001))
+    assert first == again
