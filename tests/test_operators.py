@@ -310,3 +310,16 @@ def test_keyed_upsert_is_idempotent_and_never_removes(spark, tmp_path):
     assert once == twice and len(once) == 51
     values = dict((r["k"], r["v"]) for r in once)
     assert values["k1"] == 100 and values["k2"] == 2 and values["new"] == 7
+
+
+def test_hot_group_ranking_equals_the_plain_window(spark):
+    from sparkrec.operators.ranking import rank_within
+
+    rnd = random.Random(3)
+    rows = [("hot", "NV", f"b{i:04d}", float(rnd.randint(0, 40)) / 10) for i in range(3000)]
+    rows += [("hot", None, f"n{i:03d}", float(rnd.randint(0, 9))) for i in range(400)]
+    rows += [(f"u{i % 40}", "AZ", f"c{i:03d}", float(rnd.randint(0, 5))) for i in range(600)]
+    df = spark.createDataFrame(rows, "user_id string, state string, business_id string, user_pred_rating double")
+    split = rank_within(df.repartition(5), ("user_id", "state"), hot_group_rows=100)
+    plain = rank_within(df, ("user_id", "state"), hot_group_rows=None)
+    assert sorted(split.collect(), key=repr) == sorted(plain.collect(), key=repr)
