@@ -29,7 +29,8 @@ from sparkrec.operators.model import (
     split_ratings as with_split,
     top_k_per_state,
 )
-from sparkrec.operators.ranking import ratings, round_rating
+from sparkrec.operators.loading import typed_businesses, typed_users
+from sparkrec.operators.ranking import attach_attributes, ratings, round_rating
 from sparkrec.session import input_fingerprint, run_dir
 from sparkrec.sources.params import parse_params, read_param_lines, write_param_file
 from sparkrec.sources.records import read_table, table_path
@@ -325,3 +326,15 @@ chosen AS (SELECT DISTINCT user_id FROM ratings ORDER BY user_id LIMIT 10)
 SELECT c.user_id, b.business_id
 FROM chosen c CROSS JOIN (SELECT DISTINCT business_id FROM ratings) b
 """
+
+
+def model_recommendations(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The recommendations serving table built from the model's per-state
+    top ``k``: business fields prefixed ``business_``, the user's name and a
+    rerun-stable ``uid``; stored as a table keyed by uid."""
+    top = model_top_k_per_state(spark, data_dir, k)
+    serving = attach_attributes(top, typed_businesses(read_table(spark, data_dir, "business_records")),
+                                typed_users(read_table(spark, data_dir, "user_records")))
+    out = run_dir(spark, data_dir, "tables/model_recommendations_serving")
+    write_keyed_table(serving, out, ["uid"], mode="overwrite")
+    return read_keyed_table(spark, out)

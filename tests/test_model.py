@@ -89,3 +89,12 @@ def test_blocked_top_k_per_state_equals_brute_force(spark):
     # Scores of float factors may differ in the last bit between summation
     # orders, which can move a pair across a rounding boundary.
     assert mismatch <= len(fast_keys) * 0.01
+
+
+def test_model_recommendations_hold_the_model_top_k(spark, sf001):
+    from sparkrec.plans.model import model_recommendations, model_top_k_per_state
+
+    top = {(r["user_id"], r["business_id"], r["user_pred_rating"]) for r in model_top_k_per_state(spark, sf001).collect()}
+    served = model_recommendations(spark, sf001).collect()
+    assert {(r["user_id"], r["business_id"], r["user_pred_rating"]) for r in served} == top
+    assert len({r["uid"] for r in served}) == len(served) == len(top)
