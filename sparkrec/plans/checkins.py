@@ -19,6 +19,14 @@ from sparkrec.sources.schemas import BUSINESS_RECORDS, CHECKIN_RECORDS, CHECKIN_
 from sparkrec.sources.tables import read_keyed_table
 
 
+def spread(weeks: DataFrame) -> DataFrame:
+    """Weekly arrays hash partitioned by business over the cluster's task
+    slots before they are exploded into 168 rows each, so the expansion runs
+    in parallel however few partitions the arrays arrived in."""
+    n = int(weeks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return weeks.repartition(n, "business_id")
+
+
 def normalize_checkins_job(
     spark: SparkSession,
     business_path: str,
@@ -34,7 +42,7 @@ def normalize_checkins_job(
     businesses = read_records(spark, business_path, BUSINESS_RECORDS, fmt=fmt)
     checkins = read_records(spark, checkin_path, CHECKIN_RECORDS, fmt=fmt)
     weeks = local_weeks(businesses, checkins, more_than=more_than, offsets=offsets)
-    explode_week(weeks, ["business_id"]).write.mode("overwrite").parquet(output_path)
+    explode_week(spread(weeks), ["business_id"]).write.mode("overwrite").parquet(output_path)
 
 
 def frequent_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +54,7 @@ def frequent_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkin_slots_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every business's recorded weekly check-ins as 168 long rows."""
     checkins = read_records(spark, table_path(data_dir, "checkin_records"), CHECKIN_RECORDS)
-    return explode_week(recorded_weeks(checkins), ["business_id"])
+    return explode_week(spread(recorded_weeks(checkins)), ["business_id"])
 
 
 def normalize_checkins(spark: SparkSession, data_dir: str) -> DataFrame:

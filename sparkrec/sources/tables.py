@@ -27,6 +27,19 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def cluster_by_bucket(df: DataFrame, columns: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add the bucket of ``columns`` and group rows by it, one task per bucket.
+
+    Used before a step that multiplies rows (such as exploding weekly
+    arrays), so the expansion runs on as many tasks as there are buckets and
+    each task writes one bucket file. ``columns`` must be determined by the
+    table's key (the user of a recommendation, say), so that upserts find a
+    key's old row in the same bucket. The explicit task count keeps adaptive
+    execution from merging the small pre-expansion partitions.
+    """
+    return df.withColumn(BUCKET_COLUMN, key_bucket(columns, buckets)).repartition(buckets, BUCKET_COLUMN)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system that serves it
     (local disk, HDFS or an object store)."""
@@ -66,18 +79,24 @@ def write_keyed_table(
     ``mode="overwrite"`` replaces the whole table; ``mode="upsert"`` adds new
     keys and replaces rows whose key exists. ``options`` pass through to the
     Parquet writer (compression, block size and the like).
+
+    If ``df`` already carries the bucket column (see :func:`cluster_by_bucket`)
+    its rows are taken as grouped by bucket and are written as they are;
+    otherwise the bucket of ``keys`` is added and rows are grouped by it, so
+    that each bucket folder gets one file rather than one per task.
     """
     if mode not in ("upsert", "overwrite"):
         raise ValueError(f"unknown write mode {mode!r}; use 'upsert' or 'overwrite'")
     spark = df.sparkSession
-    columns = df.columns
-    new = df.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
+    if BUCKET_COLUMN in df.columns:
+        new = df
+    else:
+        new = df.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets)).repartition(BUCKET_COLUMN)
+    columns = [c for c in new.columns if c != BUCKET_COLUMN]
     existing = try_read_table(spark, path) if mode == "upsert" else None
     writer_options = dict(options or {})
     if existing is None:
-        # Grouping rows by bucket first writes one file per bucket folder
-        # instead of one per task and bucket.
-        (new.repartition(BUCKET_COLUMN).write.mode("overwrite").options(**writer_options)
+        (new.write.mode("overwrite").options(**writer_options)
             .partitionBy(BUCKET_COLUMN).parquet(path))
         return
     if BUCKET_COLUMN not in existing.columns:
@@ -85,7 +104,7 @@ def write_keyed_table(
     touched = new.select(BUCKET_COLUMN).distinct()
     old = existing.join(touched, BUCKET_COLUMN, "left_semi")
     kept = old.join(new.select(*keys, BUCKET_COLUMN), [*keys, BUCKET_COLUMN], "left_anti")
-    merged = kept.select(*columns, BUCKET_COLUMN).unionByName(new)
+    merged = kept.select(*columns, BUCKET_COLUMN).unionByName(new.select(*columns, BUCKET_COLUMN))
     # The merge reads the very folders it replaces, so its result is first
     # written to reliable checkpoint storage; the overwrite then reads that.
     checkpoint_dir(spark)
