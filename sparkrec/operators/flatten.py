@@ -8,6 +8,7 @@ byte order, which makes the column order a function of the schema alone.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -121,3 +122,20 @@ def to_csv_cells(df: DataFrame) -> DataFrame:
         csv_cell(leaf.column(), leaf.data_type).alias(leaf.column_name)
         for leaf in leaves(df.schema)
     ])
+
+
+def drop_columns_matching(df: DataFrame, pattern: str = "type") -> DataFrame:
+    """Drop every column whose name contains a match of the regular
+    expression ``pattern`` (unanchored and case-sensitive: ``type`` drops
+    ``type`` and ``subtype_x`` but keeps ``Type``)."""
+    matcher = re.compile(pattern)
+    keep = [(i, c) for i, c in enumerate(df.columns) if not matcher.search(c)]
+    # Column names resolve case-insensitively, so select by position: give
+    # every column a positional name, keep the wanted ones, restore names.
+    positional = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
+    return positional.select(*[f"_c{i}" for i, _ in keep]).toDF(*[c for _, c in keep])
+
+
+def fill_missing(df: DataFrame, value: int | float = 0, columns: list[str] | None = None) -> DataFrame:
+    """Replace nulls in numeric columns (or in ``columns``) with ``value``."""
+    return df.fillna(value, subset=columns) if columns else df.fillna(value)

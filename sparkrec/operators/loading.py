@@ -104,3 +104,19 @@ def typed_checkins(slots: DataFrame) -> DataFrame:
         F.col("hour").cast("int").alias("hour"),
         F.col("checkin").cast("double").cast("int").alias("checkin"),
     )
+
+
+def cast_columns(df: DataFrame, types: dict[str, str], strict: bool = True) -> DataFrame:
+    """Cast the named columns. ``strict`` casts fail the job on text that is
+    not a number of the type (ANSI casts); otherwise such values become
+    null. Integer columns read through double, so ``3.0`` and ``3.9`` give 3."""
+    def cast(c: Column, kind: str) -> Column:
+        if kind in ("int", "integer", "bigint", "long", "smallint"):
+            through = c.cast("double") if strict else c.try_cast("double")
+            return through.cast(kind)
+        return c.cast(kind) if strict else c.try_cast(kind)
+
+    return df.select(*[
+        cast(F.col(f"`{name}`"), types[name]).alias(name) if name in types else F.col(f"`{name}`")
+        for name in df.columns
+    ])

@@ -95,6 +95,12 @@ def filter_state(recs: DataFrame, state: str = "ON", column: str = "business_sta
     return recs.where(F.col(column) == F.lit(state))
 
 
+def filter_checkins(slots: DataFrame, business_id: str, day: int | None = None) -> DataFrame:
+    """One business's slot rows, and only one weekday's when ``day`` is given."""
+    out = slots.where(F.col("business_id") == F.lit(business_id))
+    return out.where(F.col("day") == F.lit(day)) if day is not None else out
+
+
 def state_markers(recs: DataFrame, state: str = "ON") -> DataFrame:
     """Map markers of every user's recommended places in one state."""
     return filter_state(recs, state).select(

@@ -80,19 +80,35 @@ def split_encoded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return parts[0], parts[1], parts[2]
 
 
-def training_params(spark: SparkSession, data_dir: str, run_id: str = TRAINING_RUN) -> tuple[int, int, float]:
-    """Rank, iterations and regularisation of one saved tuning run."""
-    params = parse_params(read_param_lines(spark, table_path(data_dir, "param_lines")))
-    row = params.where(F.col("run_id") == F.lit(run_id)).first()
-    if row is None or None in (row["best_rank"], row["best_iteration"], row["best_regularizer"]):
-        raise ValueError(f"tuning run {run_id!r} lacks a complete parameter set")
+def training_params(
+    spark: SparkSession, params_path: str, fmt: str = "parquet", run_id: str | None = TRAINING_RUN
+) -> tuple[int, int, float]:
+    """Rank, iterations and regularisation of one saved tuning run.
+
+    ``params_path`` is a table of parameter lines (``fmt="parquet"``) or
+    parameter text files as model selection writes them (``fmt="text"``);
+    ``run_id=None`` takes the only run there is."""
+    params = parse_params(read_param_lines(spark, params_path, fmt))
+    if run_id is not None:
+        params = params.where(F.col("run_id") == F.lit(run_id))
+    rows = params.limit(2).collect()
+    if len(rows) != 1:
+        raise ValueError(f"expected one tuning run {run_id or ''} under {params_path}, found {len(rows)}")
+    row = rows[0]
+    if None in (row["best_rank"], row["best_iteration"], row["best_regularizer"]):
+        raise ValueError(f"tuning run {row['run_id']!r} lacks a complete parameter set")
     return int(row["best_rank"]), int(row["best_iteration"]), float(row["best_regularizer"])
 
 
-def trained_model(spark: SparkSession, data_dir: str) -> ALSModel:
-    """The factor model trained on all ratings with the saved parameters,
-    stored in the model folder beside its dictionaries."""
-    rank, iterations, reg = training_params(spark, data_dir)
+def trained_model(
+    spark: SparkSession, data_dir: str, params_path: str | None = None,
+    params_fmt: str = "parquet", run_id: str | None = TRAINING_RUN,
+) -> ALSModel:
+    """The factor model trained on all ratings with saved parameters (by
+    default those of the data folder's parameter lines), stored in the model
+    folder beside its dictionaries."""
+    path_of_params = params_path or table_path(data_dir, "param_lines")
+    rank, iterations, reg = training_params(spark, path_of_params, params_fmt, run_id)
     path = f"{model_dir(spark, data_dir)}/als_r{rank}_i{iterations}_g{reg}"
     if path_exists(spark, f"{path}/metadata"):
         return ALSModel.load(path)
@@ -228,10 +244,14 @@ def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidate_pair_rows(ratings(read_table(spark, data_dir, "review_records")))
 
 
-def predict_ratings_job(spark: SparkSession, data_dir: str, output_path: str, n_users: int = 10) -> None:
-    """Score the candidate pairs with the model trained on all ratings and
-    store the rounded predictions keyed by (user_id, business_id)."""
-    model = trained_model(spark, data_dir)
+def predict_ratings_job(
+    spark: SparkSession, data_dir: str, output_path: str, params_path: str | None = None,
+    params_fmt: str = "parquet", run_id: str | None = TRAINING_RUN, n_users: int = 10,
+) -> None:
+    """Score the candidate pairs with the model trained on all ratings (with
+    the parameters saved at ``params_path``) and store the rounded
+    predictions keyed by (user_id, business_id)."""
+    model = trained_model(spark, data_dir, params_path, params_fmt, run_id)
     users, items = dictionaries(spark, data_dir)
     pairs = candidate_pair_rows(ratings(read_table(spark, data_dir, "review_records")), n_users)
     encoded = pairs.join(users.withColumnRenamed("idx", USER), "user_id").join(

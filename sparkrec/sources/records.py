@@ -6,6 +6,7 @@ import glob as _glob
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkrec.sources.schemas import RECORD_SCHEMAS
@@ -83,3 +84,20 @@ def read_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(stream_source_path(path))
+
+
+def register_views(tables: dict[str, DataFrame]) -> None:
+    """Expose DataFrames to SQL under the given names (session-scoped)."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw lines of text files as ``(line_no, line)``.
+
+    ``line_no`` is a unique id that follows file and line order (partition
+    index in the high bits, position in the low bits), not a count from 1.
+    """
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")
+    )

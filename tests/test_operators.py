@@ -323,3 +323,60 @@ def test_hot_group_ranking_equals_the_plain_window(spark):
     split = rank_within(df.repartition(5), ("user_id", "state"), hot_group_rows=100)
     plain = rank_within(df, ("user_id", "state"), hot_group_rows=None)
     assert sorted(split.collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+def test_parameter_file_round_trip(spark, tmp_path):
+    from sparkrec.sources.params import read_param_files, write_param_file
+
+    chosen = spark.createDataFrame([(16, 15, 0.1, 1.25, 1.5)],
+                                   "best_rank int, best_iteration int, best_regularizer double, "
+                                   "validation_rmse double, test_rmse double")
+    write_param_file(chosen, str(tmp_path / "params"))
+    lines = read_param_files(spark, str(tmp_path / "params"))
+    text = [r["line"] for r in lines.orderBy("line_no").collect() if r["line"]]
+    assert text == ["best_rank : 16", "best_iteration : 15", "best_regularizer : 0.1",
+                    "train_error : 1.25", "test_error : 1.5"]
+    assert tuple(parse_params(lines).first())[1:] == (16, 15, 0.1)
+
+
+def test_drop_columns_matching_and_wide_weeks(spark):
+    from sparkrec.operators.checkins import weeks_from_wide
+    from sparkrec.operators.flatten import drop_columns_matching
+
+    df = spark.createDataFrame([(1, 2, 3)], "type int, subtype_x int, Type int")
+    assert drop_columns_matching(df).columns == ["Type"]
+    wide = spark.createDataFrame([("b1", 4, None, 2)], "business_id string, `checkin_info.9-5` int, "
+                                 "`checkin_info_0-0` int, `checkin_info.23-6` int")
+    week = weeks_from_wide(wide).first()["week"]
+    assert len(week) == 168 and week[5 * 24 + 9] == 4 and week[6 * 24 + 23] == 2 and sum(week) == 6
+
+
+def test_strict_and_lenient_casts(spark):
+    from pyspark.errors import PySparkException
+    from pyspark.errors.exceptions.captured import NumberFormatException
+
+    from sparkrec.operators.loading import cast_columns
+
+    df = spark.createDataFrame([("3.0", "3.9", "x")], "a string, b string, c string")
+    row = cast_columns(df, {"a": "int", "b": "int", "c": "double"}, strict=False).first()
+    assert (row["a"], row["b"], row["c"]) == (3, 3, None)
+    try:
+        cast_columns(df, {"c": "double"}).collect()
+        raised = False
+    except (PySparkException, NumberFormatException, Exception):
+        raised = True
+    assert raised
+
+
+def test_json_lines_discovery_and_flat_export(spark, sf0001, tmp_path):
+    from sparkrec.plans.ingest import export_csv, read_cells
+    from sparkrec.sources.records import read_json_lines
+
+    source = spark.read.parquet(f"{sf0001}/user_records.parquet")
+    source.write.json(str(tmp_path / "users_json"))
+    discovered = read_json_lines(spark, str(tmp_path / "users_json"))
+    assert [leaf.dotted for leaf in leaves(discovered.schema)] == [leaf.dotted for leaf in leaves(source.schema)]
+    cells = export_csv(spark, str(tmp_path / "users_json"), str(tmp_path / "users_csv"), discovered.schema, fmt="json")
+    back = read_cells(spark, str(tmp_path / "users_csv"), discovered.schema)
+    assert sorted(back.collect()) == sorted(cells.collect())
+    assert back.count() == source.count()
