@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sparkrec.functions.ids import natural_key_id, slot_id
 from sparkrec.session import checkpoint_dir
-from sparkrec.sources.tables import BUCKET_COLUMN, DEFAULT_BUCKETS, cluster_by_bucket
+from sparkrec.sources.tables import bucket_columns, cluster_by_bucket
 from sparkrec.operators.checkins import WEEK_COLUMN, explode_week
 
 RATING_TYPE = "decimal(6,2)"
@@ -210,21 +210,20 @@ def recommend(scores: DataFrame, businesses: DataFrame, users: DataFrame, k: int
     return attach_attributes(top, businesses, users)
 
 
-def attach_weeks(recs: DataFrame, weeks: DataFrame, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+def attach_weeks(recs: DataFrame, weeks: DataFrame, cluster: bool = True, buckets: int | None = None) -> DataFrame:
     """Each recommendation with its business's 168 local-time slots.
 
-    The join carries one weekly array per recommendation; before the 168
-    rows are produced, the joined rows are grouped into ``buckets`` tasks by
-    the bucket of their user (kept as the table's bucket column), so the
-    expansion and the write are spread evenly and a user's slots land in one
-    bucket. ``buckets=None`` skips the grouping and the bucket column.
+    The join carries one weekly array per recommendation. With ``cluster``,
+    the joined rows are grouped by the bucket of their user before the 168
+    rows are produced (the bucket column is kept for the table write), so
+    the expansion and the write are spread over all buckets and a user's
+    slots land in one bucket.
     """
     joined = recs.join(weeks.select("business_id", WEEK_COLUMN), "business_id")
     cols = [c for c in SERVING_COLUMNS if c != "uid"]
-    carry = []
-    if buckets:
+    if cluster:
         joined = cluster_by_bucket(joined, ["user_id"], buckets)
-        carry = [BUCKET_COLUMN]
+    carry = bucket_columns(joined.columns)
     with_rec = joined.withColumn("_rec", natural_key_id("user_id", "business_id"))
     long = explode_week(with_rec, ["_rec", *cols, *carry])
     return long.select(

@@ -1,6 +1,11 @@
 """Stored keyed tables on Parquet.
 
 A keyed table is a Parquet folder partitioned by a hash bucket of its key.
+The bucket column is named ``key_bucket_<n>`` for a table of ``n`` buckets,
+so the table itself records how keys map to buckets. A new table gets as
+many buckets as the session has shuffle partitions (the cluster's
+parallelism), unless told otherwise.
+
 An upsert touches only the buckets its new rows fall in: it reads those
 buckets, keeps the old rows whose key is not being replaced, adds the new
 rows, and swaps just those bucket folders in with a dynamic partition
@@ -18,8 +23,22 @@ from pyspark.sql import functions as F
 
 from sparkrec.session import checkpoint_dir
 
-BUCKET_COLUMN = "key_bucket"
-DEFAULT_BUCKETS = 64
+BUCKET_PREFIX = "key_bucket_"
+
+
+def bucket_column(buckets: int) -> str:
+    """Name of the bucket column of a table with ``buckets`` buckets."""
+    return f"{BUCKET_PREFIX}{buckets}"
+
+
+def bucket_columns(columns: Sequence[str]) -> list[str]:
+    """The bucket columns among ``columns`` (a table has at most one)."""
+    return [c for c in columns if c.startswith(BUCKET_PREFIX) and c[len(BUCKET_PREFIX):].isdigit()]
+
+
+def default_buckets(spark: SparkSession) -> int:
+    """Bucket count of a new table: the session's shuffle parallelism."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -27,7 +46,7 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def cluster_by_bucket(df: DataFrame, columns: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def cluster_by_bucket(df: DataFrame, columns: Sequence[str], buckets: int | None = None) -> DataFrame:
     """Add the bucket of ``columns`` and group rows by it, one task per bucket.
 
     Used before a step that multiplies rows (such as exploding weekly
@@ -37,7 +56,9 @@ def cluster_by_bucket(df: DataFrame, columns: Sequence[str], buckets: int = DEFA
     key's old row in the same bucket. The explicit task count keeps adaptive
     execution from merging the small pre-expansion partitions.
     """
-    return df.withColumn(BUCKET_COLUMN, key_bucket(columns, buckets)).repartition(buckets, BUCKET_COLUMN)
+    n = buckets or default_buckets(df.sparkSession)
+    name = bucket_column(n)
+    return df.withColumn(name, key_bucket(columns, n)).repartition(n, name)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -63,7 +84,8 @@ def try_read_table(spark: SparkSession, path: str) -> DataFrame | None:
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored keyed table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET_COLUMN)
+    df = spark.read.parquet(path)
+    return df.drop(*bucket_columns(df.columns))
 
 
 def write_keyed_table(
@@ -71,16 +93,17 @@ def write_keyed_table(
     path: str,
     keys: Sequence[str],
     mode: str = "upsert",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     options: dict[str, str] | None = None,
 ) -> None:
     """Write ``df`` (unique in ``keys``) to the keyed table at ``path``.
 
     ``mode="overwrite"`` replaces the whole table; ``mode="upsert"`` adds new
-    keys and replaces rows whose key exists. ``options`` pass through to the
-    Parquet writer (compression, block size and the like).
+    keys and replaces rows whose key exists. An existing table keeps its
+    bucket count; a new one gets ``buckets`` (default: the session's shuffle
+    parallelism). ``options`` pass through to the Parquet writer.
 
-    If ``df`` already carries the bucket column (see :func:`cluster_by_bucket`)
+    If ``df`` already carries a bucket column (see :func:`cluster_by_bucket`)
     its rows are taken as grouped by bucket and are written as they are;
     otherwise the bucket of ``keys`` is added and rows are grouped by it, so
     that each bucket folder gets one file rather than one per task.
@@ -88,27 +111,33 @@ def write_keyed_table(
     if mode not in ("upsert", "overwrite"):
         raise ValueError(f"unknown write mode {mode!r}; use 'upsert' or 'overwrite'")
     spark = df.sparkSession
-    if BUCKET_COLUMN in df.columns:
+    existing = try_read_table(spark, path) if mode == "upsert" else None
+    if existing is not None:
+        stored = bucket_columns(existing.columns)
+        if not stored:
+            raise ValueError(f"{path} is not a keyed table (no {BUCKET_PREFIX}<n> column)")
+        name = stored[0]
+    else:
+        given = bucket_columns(df.columns)
+        name = given[0] if given else bucket_column(buckets or default_buckets(spark))
+    n = int(name[len(BUCKET_PREFIX):])
+    if name in df.columns:
         new = df
     else:
-        new = df.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets)).repartition(BUCKET_COLUMN)
-    columns = [c for c in new.columns if c != BUCKET_COLUMN]
-    existing = try_read_table(spark, path) if mode == "upsert" else None
+        new = df.drop(*bucket_columns(df.columns)).withColumn(name, key_bucket(keys, n)).repartition(name)
+    columns = [c for c in new.columns if c != name]
     writer_options = dict(options or {})
     if existing is None:
-        (new.write.mode("overwrite").options(**writer_options)
-            .partitionBy(BUCKET_COLUMN).parquet(path))
+        new.write.mode("overwrite").options(**writer_options).partitionBy(name).parquet(path)
         return
-    if BUCKET_COLUMN not in existing.columns:
-        raise ValueError(f"{path} is not a keyed table (no {BUCKET_COLUMN} column)")
-    touched = new.select(BUCKET_COLUMN).distinct()
-    old = existing.join(touched, BUCKET_COLUMN, "left_semi")
-    kept = old.join(new.select(*keys, BUCKET_COLUMN), [*keys, BUCKET_COLUMN], "left_anti")
-    merged = kept.select(*columns, BUCKET_COLUMN).unionByName(new.select(*columns, BUCKET_COLUMN))
+    touched = new.select(name).distinct()
+    old = existing.join(touched, name, "left_semi")
+    kept = old.join(new.select(*keys, name), [*keys, name], "left_anti")
+    merged = kept.select(*columns, name).unionByName(new.select(*columns, name))
     # The merge reads the very folders it replaces, so its result is first
     # written to reliable checkpoint storage; the overwrite then reads that.
     checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
-    (merged.repartition(BUCKET_COLUMN).write.mode("overwrite").options(**writer_options)
+    (merged.repartition(name).write.mode("overwrite").options(**writer_options)
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN).parquet(path))
+        .partitionBy(name).parquet(path))
