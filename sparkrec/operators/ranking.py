@@ -222,7 +222,10 @@ def attach_weeks(recs: DataFrame, weeks: DataFrame, cluster: bool = True, bucket
     joined = recs.join(weeks.select("business_id", WEEK_COLUMN), "business_id")
     cols = [c for c in SERVING_COLUMNS if c != "uid"]
     if cluster:
-        joined = cluster_by_bucket(joined, ["user_id"], buckets)
+        # Several buckets per task slot, so that buckets of uneven size
+        # (users with many recommendations) even out across the slots.
+        n = buckets or 4 * int(recs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        joined = cluster_by_bucket(joined, ["user_id"], n)
     carry = bucket_columns(joined.columns)
     with_rec = joined.withColumn("_rec", natural_key_id("user_id", "business_id"))
     long = explode_week(with_rec, ["_rec", *cols, *carry])
