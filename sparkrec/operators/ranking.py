@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkrec.functions.ids import natural_key_id, slot_id
-from sparkrec.session import checkpoint_dir
+from sparkrec.session import checkpoint_dir, task_count
 from sparkrec.sources.tables import bucket_columns, cluster_by_bucket
 from sparkrec.operators.checkins import WEEK_COLUMN, explode_week
 
@@ -130,7 +130,7 @@ def rank_within(
 
 def _rank_hot_groups(hot: DataFrame, by: list[str], order: list[Column], name: str) -> DataFrame:
     spark = hot.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = task_count(spark)
     checkpoint_dir(spark)
     # Range bounds come from sampling: pin the layout so that slice numbers
     # and sizes agree between the steps below and on any recomputation.
@@ -224,7 +224,7 @@ def attach_weeks(recs: DataFrame, weeks: DataFrame, cluster: bool = True, bucket
     if cluster:
         # Several buckets per task slot, so that buckets of uneven size
         # (users with many recommendations) even out across the slots.
-        n = buckets or 4 * int(recs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n = buckets or 4 * task_count(recs.sparkSession)
         joined = cluster_by_bucket(joined, ["user_id"], n)
     carry = bucket_columns(joined.columns)
     with_rec = joined.withColumn("_rec", natural_key_id("user_id", "business_id"))

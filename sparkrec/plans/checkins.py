@@ -13,7 +13,7 @@ from sparkrec.operators.checkins import (
     recorded_weeks,
 )
 from sparkrec.plans.ingest import load_table
-from sparkrec.session import run_dir
+from sparkrec.session import run_dir, task_count
 from sparkrec.sources.records import read_records, table_path
 from sparkrec.sources.schemas import BUSINESS_RECORDS, CHECKIN_RECORDS, CHECKIN_SLOTS
 from sparkrec.sources.tables import read_keyed_table
@@ -23,8 +23,7 @@ def spread(weeks: DataFrame) -> DataFrame:
     """Weekly arrays hash partitioned by business over the cluster's task
     slots before they are exploded into 168 rows each, so the expansion runs
     in parallel however few partitions the arrays arrived in."""
-    n = int(weeks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return weeks.repartition(n, "business_id")
+    return weeks.repartition(task_count(weeks.sparkSession), "business_id")
 
 
 def normalize_checkins_job(

@@ -52,6 +52,16 @@ def build_session(
     return builder.getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """Tasks to split a stage into when a job sets the count itself: the
+    session's shuffle partition setting, but at most twice the cluster's
+    task slots, so a default meant for large clusters does not make
+    hundreds of near-empty tasks and files on a small one."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slots = spark.sparkContext.defaultParallelism
+    return max(1, min(shuffle, 2 * slots))
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder, set up if it is missing.
 

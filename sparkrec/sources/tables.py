@@ -3,8 +3,8 @@
 A keyed table is a Parquet folder partitioned by a hash bucket of its key.
 The bucket column is named ``key_bucket_<n>`` for a table of ``n`` buckets,
 so the table itself records how keys map to buckets. A new table gets as
-many buckets as the session has shuffle partitions (the cluster's
-parallelism), unless told otherwise.
+many buckets as the session splits a stage into (its shuffle partitions,
+at most twice the task slots), unless told otherwise.
 
 An upsert touches only the buckets its new rows fall in: it reads those
 buckets, keeps the old rows whose key is not being replaced, adds the new
@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrec.session import checkpoint_dir
+from sparkrec.session import checkpoint_dir, task_count
 
 BUCKET_PREFIX = "key_bucket_"
 
@@ -37,8 +37,8 @@ def bucket_columns(columns: Sequence[str]) -> list[str]:
 
 
 def default_buckets(spark: SparkSession) -> int:
-    """Bucket count of a new table: the session's shuffle parallelism."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Bucket count of a new table: the session's task count."""
+    return task_count(spark)
 
 
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -100,8 +100,8 @@ def write_keyed_table(
 
     ``mode="overwrite"`` replaces the whole table; ``mode="upsert"`` adds new
     keys and replaces rows whose key exists. An existing table keeps its
-    bucket count; a new one gets ``buckets`` (default: the session's shuffle
-    parallelism). ``options`` pass through to the Parquet writer.
+    bucket count; a new one gets ``buckets`` (default: the session's task
+    count). ``options`` pass through to the Parquet writer.
 
     If ``df`` already carries a bucket column (see :func:`cluster_by_bucket`)
     its rows are taken as grouped by bucket and are written as they are;
