@@ -62,3 +62,14 @@ def test_rerun_of_a_stored_load_changes_nothing(spark, sf001):
     first = rows_of(ingest.load_reviews(spark, sf001))
     again = rows_of(ingest.load_reviews(spark, sf001))
     assert first == again
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql_on_dirty_tables(spark, data_root, name, job, sql):
+    import os
+
+    odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    if not os.path.isdir(os.path.join(data_root, "odd")) and not os.path.isdir(odd):
+        pytest.skip("no dirty copy of the tables beside the test tables")
+    folder = os.path.join(data_root, "odd") if os.path.isdir(os.path.join(data_root, "odd")) else odd
+    assert rows_of(job(spark, folder)) == sql_rows(folder, sql)
