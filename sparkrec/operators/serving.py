@@ -70,8 +70,12 @@ def user_coverage(
     requested: DataFrame, users: DataFrame, recs: DataFrame, weeks: DataFrame
 ) -> DataFrame:
     """Whether a profile page has data for each requested id: the first of
-    ``unknown_user``, ``no_recommendations``, ``no_checkins``, else ``ok``."""
-    known = users.select("user_id").distinct().withColumn("is_known", F.lit(True))
+    ``unknown_user``, ``no_recommendations``, ``no_checkins``, else ``ok``.
+
+    ``users`` holds each id once, so it joins as it is; the two other
+    flags are distinct user lists, so every left join keeps one row per
+    requested id."""
+    known = users.select("user_id").withColumn("is_known", F.lit(True))
     with_recs = recs.select("user_id").distinct().withColumn("has_recs", F.lit(True))
     with_slots = (
         recs.select("user_id", "business_id")
