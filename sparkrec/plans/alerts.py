@@ -9,6 +9,7 @@ already committed are not written twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from sparkrec.plans import inputs
 from sparkrec.plans.places import HAVERSINE_SQL
@@ -16,7 +17,7 @@ from sparkrec.plans.recommend import RECOMMEND_CTES
 from sparkrec.session import run_dir
 from sparkrec.sources.records import read_stream, read_table, table_path
 from sparkrec.sources.schemas import POSITIONS
-from sparkrec.sources.tables import path_exists, read_keyed_table, write_keyed_table
+from sparkrec.sources.tables import path_exists, read_keyed_table, store_keyed_table
 from sparkrec.streaming.alerts import (
     ALERTS_SCHEMA,
     append_to_table,
@@ -52,20 +53,18 @@ def latest_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     base = run_dir(spark, data_dir, "streams/latest_alert")
     keep_latest(spark, alerts_table, f"{base}/table", f"{base}/checkpoint").awaitTermination()
-    if not path_exists(spark, f"{base}/table"):
-        return spark.createDataFrame(
-            [], "user_id string, event_id bigint, ts timestamp, favourite_order int, business_id string, alert string"
-        )
-    return read_keyed_table(spark, f"{base}/table").select(
-        "user_id", "event_id", "ts", "favourite_order", "business_id", "alert"
+    schema = T.StructType.fromDDL(
+        "user_id string, event_id bigint, ts timestamp, favourite_order int, business_id string, alert string"
     )
+    if not path_exists(spark, f"{base}/table"):
+        return spark.createDataFrame([], schema)
+    return read_keyed_table(spark, f"{base}/table", schema)
 
 
 def recommendation_proximity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for users strictly within 1000 m of a recommended place."""
     recs_path = run_dir(spark, data_dir, "tables/recommendations")
-    write_keyed_table(inputs.recommendations(spark, data_dir), recs_path, ["uid"], mode="overwrite")
-    recs = read_keyed_table(spark, recs_path)
+    recs = store_keyed_table(inputs.recommendations(spark, data_dir), recs_path, ["uid"], mode="overwrite")
     base = run_dir(spark, data_dir, "streams/recommendation_alerts")
     positions = read_stream(spark, table_path(data_dir, "positions"), POSITIONS)
     append_to_table(recommendation_alerts(positions, recs), f"{base}/table", f"{base}/checkpoint").awaitTermination()

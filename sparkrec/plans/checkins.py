@@ -72,8 +72,8 @@ def load_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, table_path(data_dir, "business_records"), table_path(data_dir, "checkin_records"), grid
     )
     out = run_dir(spark, data_dir, "tables/checkins")
-    load_table(spark, grid, "checkins", out)
-    return read_keyed_table(spark, out)
+    report = load_table(spark, grid, "checkins", out)
+    return read_keyed_table(spark, out, report.schema)
 
 
 def daily_checkin_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,7 @@ class LoadReport:
     kind: str
     table_path: str
     metrics: dict[str, int] = field(default_factory=dict)
+    schema: T.StructType | None = None
 
 
 def _typed(kind: str, raw: DataFrame, fmt: str) -> DataFrame:
@@ -110,6 +111,7 @@ def load_table(
             F.count_if(F.col("review_date").isNull()).alias("rows_without_date"),
         )
         observations.append(loaded)
+    report.schema = typed.schema
     write_keyed_table(typed, output_path, spec.key, mode=mode)
     for observation in observations:
         report.metrics.update({k: int(v) for k, v in observation.get.items()})
@@ -182,8 +184,8 @@ def json_to_csv_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load(spark: SparkSession, data_dir: str, records: str, kind: str) -> DataFrame:
     out = run_dir(spark, data_dir, f"tables/{TABLE_KINDS[kind].table}")
-    load_table(spark, table_path(data_dir, records), kind, out)
-    return read_keyed_table(spark, out)
+    report = load_table(spark, table_path(data_dir, records), kind, out)
+    return read_keyed_table(spark, out, report.schema)
 
 
 def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,8 +208,8 @@ def csv_to_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     csv_dir = run_dir(spark, data_dir, "csv/reviews_export")
     export_csv(spark, table_path(data_dir, "review_records"), csv_dir, REVIEW_RECORDS)
     out = run_dir(spark, data_dir, "tables/reviews_from_csv")
-    load_table(spark, csv_dir, "reviews", out, fmt="csv")
-    return read_keyed_table(spark, out)
+    report = load_table(spark, csv_dir, "reviews", out, fmt="csv")
+    return read_keyed_table(spark, out, report.schema)
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkrec.operators.ids import dense_index
 from sparkrec.operators.model import (
@@ -34,7 +35,7 @@ from sparkrec.operators.ranking import attach_attributes, ratings, round_rating
 from sparkrec.session import input_fingerprint, run_dir
 from sparkrec.sources.params import parse_params, read_param_lines, write_param_file
 from sparkrec.sources.records import read_table, table_path
-from sparkrec.sources.tables import path_exists, read_keyed_table, write_keyed_table
+from sparkrec.sources.tables import path_exists, read_keyed_table, store_keyed_table, write_keyed_table
 
 # The tuning run whose parameters train the production model.
 TRAINING_RUN = "tuning-run-00"
@@ -263,11 +264,14 @@ def predict_ratings_job(
     write_keyed_table(scored, output_path, ["user_id", "business_id"], mode="overwrite")
 
 
+PREDICTIONS_SCHEMA = "user_id string, business_id string, user_pred_rating decimal(6,2)"
+
+
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounded predictions of ten users against every rated business."""
     out = run_dir(spark, data_dir, "tables/predictions")
     predict_ratings_job(spark, data_dir, out)
-    return read_keyed_table(spark, out)
+    return read_keyed_table(spark, out, T.StructType.fromDDL(PREDICTIONS_SCHEMA))
 
 
 def model_top_k_per_state(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -289,8 +293,7 @@ def model_top_k_per_state(spark: SparkSession, data_dir: str, k: int = 20) -> Da
     )
     top = top_k_per_state(user_factors, item_factors, k=k)
     out = run_dir(spark, data_dir, "tables/model_recommendations")
-    write_keyed_table(top, out, ["user_id", "state", "rank"], mode="overwrite")
-    return read_keyed_table(spark, out)
+    return store_keyed_table(top, out, ["user_id", "state", "rank"], mode="overwrite")
 
 
 # Reference SQL (DuckDB dialect) for the jobs above whose result is fixed by
@@ -356,5 +359,4 @@ def model_recommendations(spark: SparkSession, data_dir: str, k: int = 20) -> Da
     serving = attach_attributes(top, typed_businesses(read_table(spark, data_dir, "business_records")),
                                 typed_users(read_table(spark, data_dir, "user_records")))
     out = run_dir(spark, data_dir, "tables/model_recommendations_serving")
-    write_keyed_table(serving, out, ["uid"], mode="overwrite")
-    return read_keyed_table(spark, out)
+    return store_keyed_table(serving, out, ["uid"], mode="overwrite")

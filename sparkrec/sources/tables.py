@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkrec.session import checkpoint_dir, task_count
 
@@ -82,10 +83,26 @@ def try_read_table(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored keyed table without its bucket column."""
-    df = spark.read.parquet(path)
-    return df.drop(*bucket_columns(df.columns))
+def read_keyed_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a stored keyed table without its bucket column.
+
+    Given the table's ``schema`` nothing is inferred, so a table written
+    from no rows (which has no data files) reads as an empty frame.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    df = reader.parquet(path)
+    df = df.drop(*bucket_columns(df.columns))
+    return df.select(*schema.names) if schema is not None else df
+
+
+def store_keyed_table(
+    df: DataFrame, path: str, keys: Sequence[str], mode: str = "upsert", buckets: int | None = None
+) -> DataFrame:
+    """Write ``df`` as a keyed table (see :func:`write_keyed_table`) and
+    return the stored table."""
+    schema = T.StructType([f for f in df.schema.fields if f.name not in bucket_columns(df.columns)])
+    write_keyed_table(df, path, keys, mode=mode, buckets=buckets)
+    return read_keyed_table(df.sparkSession, path, schema)
 
 
 def write_keyed_table(
