@@ -182,6 +182,13 @@ def json_to_csv_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_cells(spark, out, USER_RECORDS)
 
 
+def json_to_csv_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business records, nested attributes and lists included, as flat CSV."""
+    out = run_dir(spark, data_dir, "csv/businesses")
+    export_csv(spark, table_path(data_dir, "business_records"), out, BUSINESS_RECORDS)
+    return read_cells(spark, out, BUSINESS_RECORDS)
+
+
 def _load(spark: SparkSession, data_dir: str, records: str, kind: str) -> DataFrame:
     out = run_dir(spark, data_dir, f"tables/{TABLE_KINDS[kind].table}")
     report = load_table(spark, table_path(data_dir, records), kind, out)
@@ -271,3 +278,25 @@ SELECT coalesce(CAST(average_stars AS VARCHAR), '') AS average_stars,
        coalesce(CAST(votes.useful AS VARCHAR), '') AS votes_useful
 FROM user_records
 """
+
+JSON_TO_CSV_BUSINESSES_SQL = f"""
+SELECT coalesce(CAST(attributes."Accepts Credit Cards" AS VARCHAR), '') AS "attributes_AcceptsCreditCards",
+       coalesce(CAST(attributes."Good For"."late-night" AS VARCHAR), '') AS "attributes_GoodFor_late-night",
+       coalesce(CAST(attributes."Good For".lunch AS VARCHAR), '') AS "attributes_GoodFor_lunch",
+       coalesce(CAST(attributes."Price Range" AS VARCHAR), '') AS "attributes_PriceRange",
+       coalesce({_scrubbed('attributes."Wi-Fi"')}, '') AS "attributes_Wi-Fi",
+       coalesce({_scrubbed('business_id')}, '') AS business_id,
+       coalesce({_scrubbed('CAST(to_json(categories) AS VARCHAR)')}, '') AS categories,
+       coalesce({_scrubbed('city')}, '') AS city,
+       coalesce({_scrubbed('full_address')}, '') AS full_address,
+       coalesce(CAST(latitude AS VARCHAR), '') AS latitude,
+       coalesce(CAST(longitude AS VARCHAR), '') AS longitude,
+       coalesce({_scrubbed('name')}, '') AS name,
+       coalesce({_scrubbed('CAST(to_json(neighborhoods) AS VARCHAR)')}, '') AS neighborhoods,
+       coalesce(CAST(open AS VARCHAR), '') AS open,
+       coalesce(CAST(review_count AS VARCHAR), '') AS review_count,
+       coalesce(CAST(stars AS VARCHAR), '') AS stars,
+       coalesce({_scrubbed('state')}, '') AS state,
+       coalesce({_scrubbed('type')}, '') AS type
+FROM business_records
+"""

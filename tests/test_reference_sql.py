@@ -23,6 +23,7 @@ CASES = [
     ("places_within_radius", places.places_within_radius, places.PLACES_WITHIN_RADIUS_SQL),
     ("json_to_csv_reviews", ingest.json_to_csv_reviews, ingest.JSON_TO_CSV_REVIEWS_SQL),
     ("json_to_csv_users", ingest.json_to_csv_users, ingest.JSON_TO_CSV_USERS_SQL),
+    ("json_to_csv_businesses", ingest.json_to_csv_businesses, ingest.JSON_TO_CSV_BUSINESSES_SQL),
     ("load_reviews", ingest.load_reviews, ingest.LOAD_REVIEWS_SQL),
     ("csv_to_reviews", ingest.csv_to_reviews, ingest.CSV_TO_REVIEWS_SQL),
     ("load_businesses", ingest.load_businesses, ingest.LOAD_BUSINESSES_SQL),
