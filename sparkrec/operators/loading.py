@@ -15,17 +15,6 @@ from sparkrec.functions.text import scrub_newlines
 
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
-REVIEW_COLUMNS = [
-    "user_id", "review_id", "votes_cool", "business_id",
-    "votes_funny", "stars", "review_date", "votes_useful",
-]
-BUSINESS_COLUMNS = [
-    "business_id", "name", "review_count", "state", "full_address",
-    "open", "city", "latitude", "longitude", "stars",
-]
-USER_COLUMNS = ["user_id", "name", "member_since"]
-CHECKIN_COLUMNS = ["id", "business_id", "day", "hour", "checkin"]
-
 
 def parse_iso_date(text: Column) -> Column:
     """A ``YYYY-MM-DD`` calendar date, or null for any other text or an
