@@ -234,10 +234,13 @@ def chosen_users(rows: DataFrame, n: int = 10) -> DataFrame:
 def candidate_pair_rows(rows: DataFrame, n_users: int = 10) -> DataFrame:
     """The chosen users crossed with every rated business.
 
-    The user side is at most ``n_users`` rows, so it is broadcast and the
-    product is one pass over the businesses."""
+    The chosen ids are at most ``n_users`` values, so they travel as a
+    literal list and each business row is expanded into its ``n_users``
+    pairs in place: one pass over the businesses, no join."""
+    chosen = [r["user_id"] for r in chosen_users(rows, n_users).collect()]
     items = rows.select("business_id").distinct()
-    return items.crossJoin(F.broadcast(chosen_users(rows, n_users))).select("user_id", "business_id")
+    users = F.array(*[F.lit(u) for u in chosen]) if chosen else F.array().cast("array<string>")
+    return items.select(F.explode(users).alias("user_id"), "business_id")
 
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
