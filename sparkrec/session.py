@@ -4,7 +4,7 @@ Jobs that store tables, models or streaming checkpoints write under one
 working folder. On a cluster that folder must be shared storage, so it is
 taken from the session: ``sparkrec.workspace`` if set, otherwise the
 cluster's ``spark.checkpoint.dir``. Only a local-mode session without either
-setting gets a fresh private folder.
+setting gets a fresh private folder, which lasts as long as the session.
 """
 
 from __future__ import annotations
@@ -87,12 +87,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def workspace_dir(spark: SparkSession) -> str:
-    """Root folder for stored tables, models and stream checkpoints."""
+    """Root folder for stored tables, models and stream checkpoints.
+
+    ``sparkrec.workspace`` if set; otherwise a folder under the cluster's
+    ``spark.checkpoint.dir`` (its root, so that a later application finds
+    the same tables and resumes the same streams); otherwise a folder under
+    the session's own checkpoint folder.
+    """
     configured = spark.conf.get(WORKSPACE_CONF, None)
     if configured:
         return configured.rstrip("/")
-    root = checkpoint_dir(spark).rstrip("/")
-    return f"{root}/sparkrec-workspace"
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    root = shared if shared else checkpoint_dir(spark)
+    return f"{root.rstrip('/')}/sparkrec-workspace"
 
 
 def run_dir(spark: SparkSession, data_dir: str, name: str) -> str:
