@@ -74,7 +74,7 @@ def recommendation_proximity_alerts(spark: SparkSession, data_dir: str) -> DataF
     ).parquet(f"{base}/table")
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return once
+# Expected results as DuckDB SQL stating what the jobs above return once
 # the stream has drained.
 
 _FAVOURITE_ALERT_CTES = f"""

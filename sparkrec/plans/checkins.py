@@ -83,7 +83,7 @@ def daily_checkin_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_series(local_weeks(businesses, checkins), ["business_id"])
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return, over
+# Expected results as DuckDB SQL stating what the jobs above return, over
 # the raw tables registered as views under their own names.
 
 FREQUENT_STATES_SQL = """

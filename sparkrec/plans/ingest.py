@@ -219,7 +219,7 @@ def csv_to_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_keyed_table(spark, out, report.schema)
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return, over
+# Expected results as DuckDB SQL stating what the jobs above return, over
 # the raw tables registered as views under their own names.
 
 LOAD_REVIEWS_SQL = """

@@ -299,7 +299,7 @@ def model_top_k_per_state(spark: SparkSession, data_dir: str, k: int = 20) -> Da
     return store_keyed_table(top, out, ["user_id", "state", "rank"], mode="overwrite")
 
 
-# Reference SQL (DuckDB dialect) for the jobs above whose result is fixed by
+# Expected results as DuckDB SQL for the jobs above whose result is fixed by
 # the input; learned values have none.
 
 READ_BEST_PARAMS_SQL = r"""

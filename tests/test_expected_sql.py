@@ -1,4 +1,4 @@
-"""Each job with a fixed answer returns exactly the rows of its reference SQL."""
+"""Each job with a fixed answer returns exactly the rows of its expected-result SQL."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, name, job, sql):
+def test_job_matches_expected_sql(spark, sf001, name, job, sql):
     got = rows_of(job(spark, sf001))
     expected = sql_rows(sf001, sql)
     assert len(got) == len(expected)
@@ -66,7 +66,7 @@ def test_rerun_of_a_stored_load_changes_nothing(spark, sf001):
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql_on_dirty_tables(spark, data_root, name, job, sql):
+def test_job_matches_expected_sql_on_dirty_tables(spark, data_root, name, job, sql):
     import os
 
     odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
