@@ -35,11 +35,15 @@ def unit_xyz(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
 
 
 def mercator_pixel(lat: Column, lon: Column, zoom: Column) -> tuple[Column, Column]:
-    """Web Mercator pixel position of a point at a zoom level."""
+    """Web Mercator pixel position of a point at a zoom level.
+
+    The projection has no finite y at latitude +-90; such a point gets a
+    null y instead of failing the job."""
     scale = F.lit(float(TILE_SIZE)) * F.pow(F.lit(2.0), zoom.cast("double"))
     s = F.sin(F.radians(lat))
     x = (lon + F.lit(180.0)) / F.lit(360.0) * scale
-    y = (F.lit(0.5) - F.log((F.lit(1.0) + s) / (F.lit(1.0) - s)) / F.lit(4.0 * math.pi)) * scale
+    ratio = F.try_divide(F.lit(1.0) + s, F.lit(1.0) - s)
+    y = (F.lit(0.5) - F.log(F.when(ratio > 0, ratio)) / F.lit(4.0 * math.pi)) * scale
     return x, y
 
 
