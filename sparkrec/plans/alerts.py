@@ -22,8 +22,11 @@ from sparkrec.streaming.alerts import (
     ALERTS_SCHEMA,
     append_to_table,
     favourite_alerts,
+    favourite_places,
     keep_latest,
+    prepared_places,
     recommendation_alerts,
+    recommended_places,
 )
 
 
@@ -31,8 +34,12 @@ def favourite_alerts_job(spark: SparkSession, positions_path: str, favourites: D
     """Drain the position stream into the favourite-alert table under
     ``base``; returns the table's path."""
     positions = read_stream(spark, positions_path, POSITIONS)
-    query = append_to_table(favourite_alerts(positions, favourites), f"{base}/table", f"{base}/checkpoint")
-    query.awaitTermination()
+    places = prepared_places(favourite_places(favourites)).cache()
+    try:
+        alerts = favourite_alerts(positions, favourites, places=places)
+        append_to_table(alerts, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    finally:
+        places.unpersist()
     return f"{base}/table"
 
 
@@ -67,7 +74,12 @@ def recommendation_proximity_alerts(spark: SparkSession, data_dir: str) -> DataF
     recs = store_keyed_table(inputs.recommendations(spark, data_dir), recs_path, ["uid"], mode="overwrite")
     base = run_dir(spark, data_dir, "streams/recommendation_alerts")
     positions = read_stream(spark, table_path(data_dir, "positions"), POSITIONS)
-    append_to_table(recommendation_alerts(positions, recs), f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    places = prepared_places(recommended_places(recs)).cache()
+    try:
+        alerts = recommendation_alerts(positions, recs, places=places)
+        append_to_table(alerts, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    finally:
+        places.unpersist()
     return spark.read.schema(
         "event_id bigint, ts timestamp, user_id string, business_id string, "
         "user_pred_rating decimal(6,2), distance_m double, alert string"

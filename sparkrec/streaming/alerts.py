@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkrec.functions.text import alert_text
-from sparkrec.operators.geo import within_radius
+from sparkrec.operators.geo import salted_places, within_radius
 from sparkrec.sources.tables import write_keyed_table
 
 ALERTS_SCHEMA = T.StructType([
@@ -37,15 +37,44 @@ ALERTS_SCHEMA = T.StructType([
 ])
 
 
-def favourite_alerts(positions: DataFrame, favourites: DataFrame, meters: float = 1000.0) -> DataFrame:
-    """Alerts for positions strictly within ``meters`` of one of the user's
-    saved favourites, one per (event, favourite). Works on a stream or a
-    batch of positions."""
-    places = favourites.select(
+# Micro-batches plan their joins without adaptive skew splitting, so the
+# position-to-place join is salted: one user's events spread over this many
+# tasks, and each place is copied this many times.
+ALERT_SALT_BUCKETS = 8
+
+
+def favourite_places(favourites: DataFrame) -> DataFrame:
+    """One row per saved favourite (repeated deliveries are copies)."""
+    return favourites.select(
         "user_id", "favourite_order", "business_id", "name", "full_address", "latitude", "longitude"
     ).distinct()
+
+
+def recommended_places(recs: DataFrame) -> DataFrame:
+    """The recommended places of each user, with the alert's fields."""
+    return recs.select(
+        "user_id", "business_id", "user_pred_rating", "business_name", "business_full_address",
+        F.col("business_latitude").alias("latitude"), F.col("business_longitude").alias("longitude"),
+    )
+
+
+def prepared_places(places: DataFrame, salt_buckets: int = ALERT_SALT_BUCKETS) -> DataFrame:
+    """Places copied once per salt value. Cache the result while a stream
+    runs, so micro-batches do not re-read and re-copy the place table."""
+    return salted_places(places, salt_buckets)
+
+
+def favourite_alerts(
+    positions: DataFrame, favourites: DataFrame, meters: float = 1000.0,
+    salt_buckets: int = ALERT_SALT_BUCKETS, places: DataFrame | None = None,
+) -> DataFrame:
+    """Alerts for positions strictly within ``meters`` of one of the user's
+    saved favourites, one per (event, favourite). Works on a stream or a
+    batch of positions. ``places`` may pass :func:`prepared_places` of the
+    favourites, cached."""
+    places = places if places is not None else favourite_places(favourites)
     points = positions.select("event_id", "ts", "user_id", "latitude", "longitude")
-    pairs = within_radius(points, places, meters, on=["user_id"])
+    pairs = within_radius(points, places, meters, on=["user_id"], salt_buckets=salt_buckets)
     alerts = pairs.select(
         "event_id", "ts", "user_id", "favourite_order", "business_id", "distance_m",
         alert_text(F.col("name"), F.col("full_address")).alias("alert"),
@@ -53,15 +82,16 @@ def favourite_alerts(positions: DataFrame, favourites: DataFrame, meters: float
     return alerts.dropDuplicates(["event_id", "favourite_order"])
 
 
-def recommendation_alerts(positions: DataFrame, recs: DataFrame, meters: float = 1000.0) -> DataFrame:
+def recommendation_alerts(
+    positions: DataFrame, recs: DataFrame, meters: float = 1000.0,
+    salt_buckets: int = ALERT_SALT_BUCKETS, places: DataFrame | None = None,
+) -> DataFrame:
     """Alerts for positions strictly within ``meters`` of a place
-    recommended to the user, one per (event, business)."""
-    places = recs.select(
-        "user_id", "business_id", "user_pred_rating", "business_name", "business_full_address",
-        F.col("business_latitude").alias("latitude"), F.col("business_longitude").alias("longitude"),
-    )
+    recommended to the user, one per (event, business). ``places`` may pass
+    :func:`prepared_places` of the recommendations, cached."""
+    places = places if places is not None else recommended_places(recs)
     points = positions.select("event_id", "ts", "user_id", "latitude", "longitude")
-    pairs = within_radius(points, places, meters, on=["user_id"])
+    pairs = within_radius(points, places, meters, on=["user_id"], salt_buckets=salt_buckets)
     alerts = pairs.select(
         "event_id", "ts", "user_id", "business_id", "user_pred_rating", "distance_m",
         alert_text(F.col("business_name"), F.col("business_full_address")).alias("alert"),

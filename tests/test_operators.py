@@ -380,3 +380,19 @@ def test_json_lines_discovery_and_flat_export(spark, sf0001, tmp_path):
     back = read_cells(spark, str(tmp_path / "users_csv"), discovered.schema)
     assert sorted(back.collect()) == sorted(cells.collect())
     assert back.count() == source.count()
+
+
+def test_salted_join_equals_plain_join_with_a_hot_user(spark):
+    rnd = random.Random(5)
+    events = [(i, "hot" if i % 3 else f"u{i % 7}", 43.45 + rnd.uniform(-0.01, 0.01), -80.49 + rnd.uniform(-0.01, 0.01))
+              for i in range(3000)]
+    points = spark.createDataFrame(events, "event_id long, user_id string, latitude double, longitude double")
+    places = spark.createDataFrame(
+        [(u, f"p{j}", 43.45 + 0.004 * j, -80.49) for u in ["hot"] + [f"u{k}" for k in range(7)] for j in range(4)],
+        "user_id string, business_id string, latitude double, longitude double",
+    )
+    plain = within_radius(points, places, 1000.0, on=["user_id"])
+    salted = within_radius(points, places, 1000.0, on=["user_id"], salt_buckets=8)
+    key = ["event_id", "business_id", "distance_m"]
+    assert sorted(plain.select(key).collect()) == sorted(salted.select(key).collect())
+    assert plain.count() > 1000
