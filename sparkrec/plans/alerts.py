@@ -17,7 +17,7 @@ from sparkrec.plans.recommend import RECOMMEND_CTES
 from sparkrec.session import run_dir
 from sparkrec.sources.records import read_stream, read_table, table_path
 from sparkrec.sources.schemas import POSITIONS
-from sparkrec.sources.tables import path_exists, read_keyed_table, store_keyed_table
+from sparkrec.sources.tables import path_exists, read_keyed_table
 from sparkrec.streaming.alerts import (
     ALERTS_SCHEMA,
     append_to_table,
@@ -70,8 +70,7 @@ def latest_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_proximity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for users strictly within 1000 m of a recommended place."""
-    recs_path = run_dir(spark, data_dir, "tables/recommendations")
-    recs = store_keyed_table(inputs.recommendations(spark, data_dir), recs_path, ["uid"], mode="overwrite")
+    recs = inputs.stored_recommendations(spark, data_dir)
     base = run_dir(spark, data_dir, "streams/recommendation_alerts")
     positions = read_stream(spark, table_path(data_dir, "positions"), POSITIONS)
     places = prepared_places(recommended_places(recs)).cache()
