@@ -161,3 +161,30 @@ def write_keyed_table(
     (merged.repartition(name).write.mode("overwrite").options(**writer_options)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(name).parquet(path))
+
+
+def rows_for_keys(
+    spark: SparkSession, path: str, schema: T.StructType, requested: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    """Rows of a table bucketed by ``columns`` whose values appear in
+    ``requested``.
+
+    The request gets the same bucket numbers; the buckets it names (at most
+    the table's bucket count, a fixed bound) filter the table's partition
+    column, so only those bucket folders are scanned, and the semi join on
+    the columns and the bucket picks the rows.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    try:
+        table = spark.read.parquet(path)
+    except AnalysisException as err:
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+    name = bucket_columns(table.columns)[0]
+    n = int(name[len(BUCKET_PREFIX):])
+    wanted = requested.select(*columns).withColumn(name, key_bucket(columns, n))
+    buckets = [r[0] for r in wanted.select(name).distinct().collect()]
+    pruned = table.where(F.col(name).isin(buckets))
+    return pruned.join(wanted, [*columns, name], "left_semi").select(*schema.names)
