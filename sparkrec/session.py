@@ -17,6 +17,10 @@ from pyspark.sql import SparkSession
 
 WORKSPACE_CONF = "sparkrec.workspace"
 
+# Version of the stored-table layout; a layout change gets a new folder, so
+# tables written by an older layout are never read as the new one.
+WORKSPACE_LAYOUT = "layout-1"
+
 
 def build_session(
     app_name: str = "sparkrec",
@@ -99,7 +103,7 @@ def workspace_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     shared = spark.conf.get("spark.checkpoint.dir", None)
     root = shared if shared else checkpoint_dir(spark)
-    return f"{root.rstrip('/')}/sparkrec-workspace"
+    return f"{root.rstrip('/')}/sparkrec-workspace/{WORKSPACE_LAYOUT}"
 
 
 def run_dir(spark: SparkSession, data_dir: str, name: str) -> str:
