@@ -396,3 +396,31 @@ def test_salted_join_equals_plain_join_with_a_hot_user(spark):
     key = ["event_id", "business_id", "distance_m"]
     assert sorted(plain.select(key).collect()) == sorted(salted.select(key).collect())
     assert plain.count() > 1000
+
+
+def test_cube_join_misses_no_pair_anywhere_on_the_globe(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    coordinate = st.tuples(st.floats(-90, 90, allow_nan=False), st.floats(-180, 180, allow_nan=False))
+    offset = st.tuples(st.floats(-0.02, 0.02, allow_nan=False), st.floats(-0.02, 0.02, allow_nan=False))
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(st.tuples(coordinate, st.lists(offset, min_size=1, max_size=6)), min_size=1, max_size=4))
+    def check(clusters):
+        points, places = [], []
+        for c, ((lat, lon), offsets) in enumerate(clusters):
+            for j, (dlat, dlon) in enumerate(offsets):
+                row = (max(-90.0, min(90.0, lat + dlat)), (lon + dlon + 180.0) % 360.0 - 180.0)
+                (points if j % 2 == 0 else places).append(row)
+        pts = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(points)],
+                                    "event_id long, latitude double, longitude double")
+        plc = spark.createDataFrame([(f"p{i}", a, b) for i, (a, b) in enumerate(places)] or [("none", None, None)],
+                                    "business_id string, latitude double, longitude double")
+        fast = {(r["event_id"], r["business_id"]) for r in within_radius(pts, plc, 1000.0).collect()}
+        p, q = pts.alias("p"), plc.where(F.col("latitude").isNotNull()).alias("q")
+        d = haversine_m(F.col("p.latitude"), F.col("p.longitude"), F.col("q.latitude"), F.col("q.longitude"))
+        slow = {(r[0], r[1]) for r in p.crossJoin(q).where(d < 1000).select("p.event_id", "q.business_id").collect()}
+        assert fast == slow
+
+    check()
