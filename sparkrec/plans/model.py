@@ -32,7 +32,7 @@ from sparkrec.operators.model import (
 )
 from sparkrec.operators.loading import typed_businesses, typed_users
 from sparkrec.operators.ranking import attach_attributes, ratings, round_rating
-from sparkrec.session import input_fingerprint, run_dir
+from sparkrec.session import input_fingerprint, run_dir, task_count
 from sparkrec.sources.params import parse_params, read_param_lines, write_param_file
 from sparkrec.sources.records import read_table, table_path
 from sparkrec.sources.tables import path_exists, read_keyed_table, store_keyed_table, write_keyed_table
@@ -75,9 +75,17 @@ def encoded_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_encoded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Cached train, validation and test ratings."""
+    """Cached train, validation and test ratings.
+
+    Every grid fit passes over these, so they are kept in the session's
+    task count of partitions rather than however many the joins left.
+    """
     rows = with_split(encoded_ratings(spark, data_dir), seed=SPLIT_SEED)
-    parts = [rows.where(F.col("split") == name).drop("split").cache() for name in ("train", "validation", "test")]
+    n = task_count(spark)
+    parts = [
+        rows.where(F.col("split") == name).drop("split").coalesce(n).cache()
+        for name in ("train", "validation", "test")
+    ]
     return parts[0], parts[1], parts[2]
 
 
