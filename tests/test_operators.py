@@ -424,3 +424,14 @@ def test_cube_join_misses_no_pair_anywhere_on_the_globe(spark):
         assert fast == slow
 
     check()
+
+
+def test_filter_checkins_by_business_and_day(spark):
+    from sparkrec.operators.serving import filter_checkins
+
+    slots = spark.createDataFrame(
+        [("b1", 0, 1, 3), ("b1", 2, 5, 1), ("b2", 2, 5, 9)], "business_id string, day int, hour int, checkin int"
+    )
+    assert filter_checkins(slots, "b1").count() == 2
+    assert [tuple(r) for r in filter_checkins(slots, "b1", 2).collect()] == [("b1", 2, 5, 1)]
+    assert filter_checkins(slots, "zz").count() == 0
