@@ -435,3 +435,14 @@ def test_filter_checkins_by_business_and_day(spark):
     assert filter_checkins(slots, "b1").count() == 2
     assert [tuple(r) for r in filter_checkins(slots, "b1", 2).collect()] == [("b1", 2, 5, 1)]
     assert filter_checkins(slots, "zz").count() == 0
+
+
+def test_point_file_lines_parse(spark, tmp_path):
+    from sparkrec.sources.records import read_text_lines
+
+    # Made-up map points file with a header, a blank line and a bad row.
+    path = tmp_path / "points.csv"
+    path.write_text('id,stars,lat,lon\nA Cafe,4,43.4,-80.5\n\n"B, Bar",3.5,43.5,-80.4\nC,n/a,1,2\n', encoding="utf-8")
+    points = parse_point_lines(read_text_lines(spark, str(path))).collect()
+    assert sorted((p["id"], p["stars"]) for p in points) == [("A Cafe", 4.0), ("B, Bar", 3.5)]
+    assert len({p["line_no"] for p in points}) == 2
