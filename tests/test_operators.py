@@ -446,3 +446,12 @@ def test_point_file_lines_parse(spark, tmp_path):
     points = parse_point_lines(read_text_lines(spark, str(path))).collect()
     assert sorted((p["id"], p["stars"]) for p in points) == [("A Cafe", 4.0), ("B, Bar", 3.5)]
     assert len({p["line_no"] for p in points}) == 2
+
+
+def test_views_and_fill_missing(spark):
+    from sparkrec.operators.flatten import fill_missing
+    from sparkrec.sources.records import register_views
+
+    df = spark.createDataFrame([(1, None), (None, 2.5)], "a int, b double")
+    register_views({"counts_view": fill_missing(df)})
+    assert sorted(tuple(r) for r in spark.sql("SELECT a, b FROM counts_view").collect()) == [(0, 2.5), (1, 0.0)]
