@@ -6,10 +6,14 @@ input row, or per piece of it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrec.llm import mixing, quality_rules, sharding, toxicity, warc
+from sparkrec.llm import (
+    chat_trees, mixing, ngram_join, packing, quality_rules, sharding, site_quality, toxicity, vector_dedup, warc,
+)
 from sparkrec.llm.labelled import labelled_sample
 from sparkrec.llm.stage_tables import StageTables
 
@@ -76,3 +80,31 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("source_key").cast("long").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
         F.col("type").alias("record_type"), F.col("refers_to").cast("long").alias("refers_to"), "url",
     )
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens, one row per piece."""
+    documents = _table(spark, folder, "documents")
+    return packing.pack_documents(documents, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", with_ids=False)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents that share 90% of their three-word shingles."""
+    return ngram_join.near_duplicate_classes(_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of embeddings with the same label and a cosine of 0.93 or more."""
+    return vector_dedup.near_vector_classes(_table(spark, folder, "embeddings"))
+
+
+def documents_by_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document from its text, its source and its language section."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
+    sample = labelled_sample(documents.select("doc_id", "text"), _table(spark, folder, "labels"), "quality", MOST_LABELLED)
+    return site_quality.judge_by_site(documents, site_quality.train_evidence(sample))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Digests of all conversations as read back from their formatted text."""
+    return chat_trees.conversation_digests(chat_trees.format_trees(chat_trees.reply_chain(turns)))

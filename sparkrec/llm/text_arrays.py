@@ -70,9 +70,8 @@ class JoinedTexts:
         lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
         self.starts = np.concatenate(([0], np.cumsum(lengths + 1)[:-1])).astype(np.int64)
 
-    def hash_with(self, codes: np.ndarray) -> None:
-        """Prepare ``span_hashes`` with one 64-bit code per byte value."""
-        sums = codes[self.bytes]
+    def hash_with(self, sums: np.ndarray) -> None:
+        """Prepare ``span_hashes`` from one 64-bit code per byte; uses up ``sums``."""
         sums *= _power_table(_BASE, len(sums))[: len(sums)]
         self._sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(sums, dtype=np.uint64)))
 

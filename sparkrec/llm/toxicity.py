@@ -33,7 +33,7 @@ class Sentences:
 
     def __init__(self, texts: list[bytes]):
         joined = JoinedTexts(texts)
-        joined.hash_with(FOLDED_CODES)
+        joined.hash_with(FOLDED_CODES[joined.bytes])
         starts, ends = spans(LETTERS[joined.bytes])
         whole = ~joined.span_hashes(starts, ends)
         stems = [joined.span_hashes(starts, np.minimum(starts + n, ends)) * (starts + n <= ends) for n in STEMS]
