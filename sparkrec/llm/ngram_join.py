@@ -47,6 +47,22 @@ def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     return sets
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """512 bits: whether an odd number of shingles has each value of the last 9 bits.
+
+    Two sets differ in at least as many shingles as their parities in bits.
+    """
+    odd = np.bincount((shingles & np.uint64(511)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and parities leave room for the similarity."""
+    x, y = F.col(f"{a}.size"), F.col(f"{b}.size")
+    apart = sum(F.bit_count(F.col(f"{a}.parities")[n].bitwiseXOR(F.col(f"{b}.parities")[n])) for n in range(8))
+    return (F.least(x, y) * 100 >= F.greatest(x, y) * percent) & (apart * (100 + percent) <= (x + y) * (100 - percent))
+
+
 def least_overlap(size: int, percent: int) -> int:
     """Shingles that a set of ``size`` must share with any set it links to."""
     return -(-percent * size // 100)
@@ -63,11 +79,10 @@ def _signed(values: np.ndarray) -> pa.Array:
 def _set_rows(rows: DataFrame, words: int, percent: int, region: float, whole: bool) -> DataFrame:
     """Each text's set: its key and size, and its first shingles by hash.
 
-    ``head`` holds the shingles in the lowest ``region`` of hashes, or as many
-    as a prefix needs if those are fewer. With ``whole`` come all shingles
-    and the prefixes under the further orders.
+    ``shingles`` holds those in the lowest ``region`` of hashes, or all with
+    ``whole``, which also gives the prefixes under the further orders.
     """
-    limit = np.uint64(int(region * 2**63))
+    limit = np.uint64(min(int(region * 2**63), 2**63 - 1))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,22 +91,22 @@ def _set_rows(rows: DataFrame, words: int, percent: int, region: float, whole: b
                 sets = shingle_sets(texts, words)
                 prefix = [len(s) - least_overlap(len(s), percent) + 1 if len(s) else 0 for s in sets]
                 keys = [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) if len(s) else None for s in sets]
-                heads = [s[: max(p, int(np.searchsorted(s, limit)))] for s, p in zip(sets, prefix)]
-                columns = [batch.column(0).slice(at, len(texts)), pa.array(keys, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), _lists(heads)]
-                names = ["id", "set_key", "size", "head"]
+                shown = sets if whole else [s[: int(np.searchsorted(s, limit))] for s in sets]
+                columns = [batch.column(0).slice(at, len(texts)), pa.array(keys, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), _lists(shown)]
+                names = ["id", "set_key", "size", "shingles"]
                 if whole:
+                    columns.append(_lists([_parities(s) for s in sets]))
+                    names.append("parities")
                     for order in range(FURTHER_ORDERS):
                         salt = mix(np.array([order + 1]))
                         columns.append(_lists([s[np.argsort(mix(s ^ salt))[:p]] for s, p in zip(sets, prefix)]))
                         names.append(f"prefix_{order}")
-                    columns.append(pa.array([s.tobytes() for s in sets], pa.binary()))
-                    names.append("shingles")
                 at += len(texts)
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    schema = "id long, set_key long, size long, head array<long>"
+    schema = "id long, set_key long, size long, shingles array<long>"
     if whole:
-        schema += "".join(f", prefix_{n} array<long>" for n in range(FURTHER_ORDERS)) + ", shingles binary"
+        schema += ", parities array<long>" + "".join(f", prefix_{n} array<long>" for n in range(FURTHER_ORDERS))
     return rows.mapInArrow(build, schema)
 
 
@@ -118,7 +133,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int, tables: StageTabl
         for batch in batches:
             kept = []
             for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_py(), dtype=np.uint64) for v in (x, y))
+                x, y = (v.values.to_numpy() for v in (x, y))
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 kept.append(100 * common >= percent * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(kept, pa.bool_()))
@@ -127,6 +142,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int, tables: StageTabl
     return tables.keep("links", both.select("a", "b", "a_shingles", "b_shingles").mapInArrow(compare, "a long, b long"))
 
 
+def _enough_alone(shingles: DataFrame) -> DataFrame:
+    """Per set, how many of its shingles no other set of the table holds."""
+    held = shingles.groupBy("shingle").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("last"))
+    return held.where("set_key = last").groupBy("set_key").agg(F.count("*").alias("alone"))
+
+
 def near_duplicate_classes(
     rows: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -140,55 +161,65 @@ def near_duplicate_classes(
     A set can only link to one that shares a shingle in its prefix, its first
     few shingles in an order that holds for all texts, and this is true of
     every such order. The first order puts shingles that no other text holds
-    in front: most texts have enough of them to be done. For the rest, rare
-    shingles come first, and pairs with a common prefix shingle must also
-    share one under two random orders before they are compared.
+    in front: most texts have enough of them to be done, and more have once
+    those are gone. For the rest, rare shingles come first, and pairs with a
+    common prefix shingle must also share one under two random orders before
+    they are compared.
 
     A shingle shared by many texts does not make all their pairs. Each text
     is first compared with one text per prefix shingle; pairs are then formed
-    only between texts of different components. Equal sets are one set.
+    only between texts of different components, once each, and only if their
+    sizes and parity bits leave room for the similarity. Equal sets are one
+    set.
     """
     spark = rows.sparkSession
     tables = StageTables(spark)
     texts = rows.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     region = min(1.0, 2.0 * (100 - percent) / 100)
-    limit = int(region * 2**63)
+    limit = min(int(region * 2**63), 2**63 - 1)
     sets = tables.keep("sets", _set_rows(texts, words, percent, region, whole=False))
 
-    # Shingles of one set only, counted for the set they belong to.
-    held = sets.where("id is not null").select("set_key", F.explode("head").alias("shingle")).groupBy("shingle").agg(
-        F.min("set_key").alias("set_key"), F.max("set_key").alias("last"))
-    alone = held.where("set_key = last").groupBy("set_key").agg(F.count("*").alias("alone"))
-    open_sets = sets.where("id is not null and size > 0").groupBy("set_key").agg(F.min("id").alias("id"), F.min("size").alias("size"))
-    open_sets = tables.keep("open", open_sets.join(alone, "set_key", "left").where(
-        F.coalesce("alone", F.lit(0)) < _prefix_column(F.col("size"), percent)).select("id"))
-
-    chosen = open_sets if open_sets.count() > MOST_BROADCAST_IDS else F.broadcast(open_sets)
-    whole = tables.keep("whole", _set_rows(texts.join(chosen, "id", "left_semi"), words, percent, region, whole=True).dropDuplicates(["set_key"]))
-
-    shingles = whole.select("set_key", "size", F.explode("head").alias("shingle"))
+    prefix = _prefix_column(F.col("size"), percent)
+    alone = _enough_alone(sets.where("id is not null").select("set_key", F.explode("shingles").alias("shingle")))
+    firsts = sets.where("id is not null and size > 0").groupBy("set_key").agg(F.min("id").alias("id"), F.min("size").alias("size"))
+    open_ids = tables.keep("open", firsts.join(alone, "set_key", "left").where(F.coalesce("alone", F.lit(0)) < prefix).select("id"))
+    sets = tables.keep("keys", sets.select("id", "set_key", "size"))
+    tables.drop("sets")
+
+    chosen = open_ids if open_ids.count() > MOST_BROADCAST_IDS else F.broadcast(open_ids)
+    again = tables.keep("again", _set_rows(texts.join(chosen, "id", "left_semi"), words, percent, region, whole=True))
+    if again.select("set_key").distinct().count() < again.count():  # some id stands in several rows
+        again = tables.keep("again", again.dropDuplicates(["set_key"]))
+    wider = again.select("set_key", F.explode("shingles").alias("shingle")).where(F.col("shingle") < min(int(3.5 * region * 2**63), 2**63 - 1))
+    alone = _enough_alone(wider)
+    whole = tables.keep("whole", again.join(alone, "set_key", "left").where(F.coalesce("alone", F.lit(0)) < prefix).drop("alone", "id"))
+    tables.drop("again")
+
+    inside = F.size(F.filter("shingles", lambda x: x < limit))
+    shingles = whole.select("set_key", "size", F.explode(F.slice("shingles", F.lit(1), F.greatest(inside, prefix.cast("int")))).alias("shingle"))
     frequency = shingles.groupBy("shingle").agg(F.count("*").alias("texts"))
     outside = F.col("shingle") >= limit
     order = Window.partitionBy("set_key").orderBy(outside, F.when(~outside, F.col("texts")), "shingle")
     prefixes = tables.keep("prefixes", shingles.join(frequency, "shingle").withColumn("place", F.row_number().over(order)).where(
-        (F.col("place") <= _prefix_column(F.col("size"), percent)) & (F.col("texts") > 1)).select("shingle", "set_key", "size"))
-
-    similar_size = lambda x, y: F.least(x, y) * 100 >= F.greatest(x, y) * percent
-    first = prefixes.groupBy("shingle").agg(F.min(F.struct("set_key", "size")).alias("first"))
-    stars = prefixes.join(first, "shingle").where(
-        (F.col("set_key") != F.col("first.set_key")) & similar_size(F.col("size"), F.col("first.size")))
-    links = _verified(stars.select(F.col("set_key").alias("a"), F.col("first.set_key").alias("b")).distinct(), whole, percent, tables)
+        (F.col("place") <= prefix) & (F.col("texts") > 1)).select("shingle", "set_key"))
+    known = whole.join(prefixes.groupBy("set_key").agg(F.collect_list("shingle").alias("prefix")), "set_key").select("set_key", "size", "parities", "prefix")
+
+    first = prefixes.groupBy("shingle").agg(F.min("set_key").alias("first"))
+    stars = prefixes.join(first, "shingle").where("set_key <> first").select(F.col("set_key").alias("a"), F.col("first").alias("b")).distinct()
+    x, y = known.alias("x"), known.alias("y")
+    stars = stars.join(x, F.col("a") == F.col("x.set_key")).join(y, (F.col("b") == F.col("y.set_key")) & _may_link("x", "y", percent)).select("a", "b")
+    links = _verified(stars, whole, percent, tables)
     found = connected_components(links, tables)
 
     # Only prefix shingles that still join several components can add links.
     placed = prefixes.join(found, F.col("set_key") == F.col("node"), "left").select(
-        "shingle", "set_key", "size", F.coalesce("component", "set_key").alias("component"))
+        "shingle", "set_key", F.coalesce("component", "set_key").alias("component"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = tables.keep("mixed", placed.join(mixed.select("shingle"), "shingle", "left_semi"))
+    placed = tables.keep("mixed", placed.join(mixed.select("shingle"), "shingle", "left_semi").join(known, "set_key"))
     a, b = placed.alias("a"), placed.alias("b")
-    across = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component"))
-                    & similar_size(F.col("a.size"), F.col("b.size")))
-    more = _verified(across.select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct(), whole, percent, tables)
+    once = F.array_min(F.array_intersect("a.prefix", "b.prefix")) == F.col("a.shingle")
+    across = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component")) & _may_link("a", "b", percent) & once)
+    more = _verified(across.select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")), whole, percent, tables)
     found = connected_components(links.union(more), tables)
 
     grouped = sets.select("id", "set_key", "size").join(found, F.col("set_key") == F.col("node"), "left").withColumn(

@@ -32,11 +32,18 @@ class StageTables:
         df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def drop(self, *names: str) -> None:
+        """Delete tables of this run that nothing reads any more."""
+        self._delete([p for p in self.kept if p.rpartition("/")[2].partition("-")[2] in names])
+
     def drop_all_but_last(self) -> None:
         """Delete the tables of this run that the last one no longer needs."""
+        self._delete(self.kept[:-1])
+
+    def _delete(self, paths: list[str]) -> None:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for path in self.kept[:-1]:
+        for path in paths:
             target = jvm.org.apache.hadoop.fs.Path(path)
             target.getFileSystem(conf).delete(target, True)
-        self.kept = self.kept[-1:]
+            self.kept.remove(path)
