@@ -455,3 +455,11 @@ def test_views_and_fill_missing(spark):
     df = spark.createDataFrame([(1, None), (None, 2.5)], "a int, b double")
     register_views({"counts_view": fill_missing(df)})
     assert sorted(tuple(r) for r in spark.sql("SELECT a, b FROM counts_view").collect()) == [(0, 2.5), (1, 0.0)]
+
+
+def test_point_lines_have_exactly_four_fields(spark):
+    from sparkrec.operators.geo import parse_point_lines
+
+    lines = ["x,1,2,3", "x,1,2,3,", "x,1,2,3,,", 'x,1,2,3,""', ",1,2,3", '"a,b",1,2,3', "x,1,2", '"open,1,2,3']
+    rows = parse_point_lines(spark.createDataFrame(list(enumerate(lines)), "line_no long, line string")).collect()
+    assert {r.line_no: r.id for r in rows} == {0: "x", 4: "", 5: "a,b"}
