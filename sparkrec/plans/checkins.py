@@ -66,13 +66,16 @@ def normalize_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored check-ins table with rerun-stable row ids."""
-    grid = run_dir(spark, data_dir, "tables/checkin_slots")
+    """The stored check-ins table with rerun-stable row ids.
+
+    The table is replaced, so businesses that no longer qualify leave it.
+    """
+    grid = run_dir(spark, data_dir, "tables/checkins_input")
     normalize_checkins_job(
         spark, table_path(data_dir, "business_records"), table_path(data_dir, "checkin_records"), grid
     )
     out = run_dir(spark, data_dir, "tables/checkins")
-    report = load_table(spark, grid, "checkins", out)
+    report = load_table(spark, grid, "checkins", out, mode="overwrite")
     return read_keyed_table(spark, out, report.schema)
 
 

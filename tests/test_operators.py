@@ -463,3 +463,19 @@ def test_point_lines_have_exactly_four_fields(spark):
     lines = ["x,1,2,3", "x,1,2,3,", "x,1,2,3,,", 'x,1,2,3,""', ",1,2,3", '"a,b",1,2,3', "x,1,2", '"open,1,2,3']
     rows = parse_point_lines(spark.createDataFrame(list(enumerate(lines)), "line_no long, line string")).collect()
     assert {r.line_no: r.id for r in rows} == {0: "x", 4: "", 5: "a,b"}
+
+
+def test_reloaded_checkins_drop_businesses_that_no_longer_qualify(spark, tmp_path):
+    from sparkrec.plans import checkins
+    from sparkrec.sources.schemas import BUSINESS_RECORDS, CHECKIN_RECORDS
+
+    def store(count):
+        names = [f"b{n}" for n in range(count)]
+        empty = {f.name: None for f in BUSINESS_RECORDS}
+        spark.createDataFrame([{**empty, "business_id": b, "state": "NV"} for b in names], BUSINESS_RECORDS).write.mode("overwrite").parquet(f"{tmp_path}/business_records.parquet")
+        visits = [{**{f.name: None for f in CHECKIN_RECORDS}, "business_id": b, "checkin_info": {"1-1": 2}} for b in names]
+        spark.createDataFrame(visits, CHECKIN_RECORDS).write.mode("overwrite").parquet(f"{tmp_path}/checkin_records.parquet")
+        return checkins.load_checkins(spark, str(tmp_path)).count()
+
+    assert store(101) == 101 * 168
+    assert store(100) == 0
