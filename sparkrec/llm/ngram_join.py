@@ -19,6 +19,8 @@ from sparkrec.llm.text_arrays import ASCII_SPACE, FOLDED_CODES, JoinedTexts, mix
 MOST_BROADCAST_IDS = 2_000_000
 #: Token orders besides the one by frequency.
 FURTHER_ORDERS = 2
+#: Texts per prefix shingle that the others are compared with before all pairs.
+CENTRES = 16
 
 
 def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
@@ -167,10 +169,10 @@ def near_duplicate_classes(
     they are compared.
 
     A shingle shared by many texts does not make all their pairs. Each text
-    is first compared with one text per prefix shingle; pairs are then formed
-    only between texts of different components, once each, and only if their
-    sizes and parity bits leave room for the similarity. Equal sets are one
-    set.
+    is first compared with one text per prefix shingle, then with a few more
+    where components still meet; pairs are then formed only between texts of
+    different components, once each, and only if their sizes and parity bits
+    leave room for the similarity. Equal sets are one set.
     """
     spark = rows.sparkSession
     tables = StageTables(spark)
@@ -211,16 +213,25 @@ def near_duplicate_classes(
     links = _verified(stars, whole, percent, tables)
     found = connected_components(links, tables)
 
-    # Only prefix shingles that still join several components can add links.
-    placed = prefixes.join(found, F.col("set_key") == F.col("node"), "left").select(
-        "shingle", "set_key", F.coalesce("component", "set_key").alias("component"))
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = tables.keep("mixed", placed.join(mixed.select("shingle"), "shingle", "left_semi").join(known, "set_key"))
-    a, b = placed.alias("a"), placed.alias("b")
-    once = F.array_min(F.array_intersect("a.prefix", "b.prefix")) == F.col("a.shingle")
-    across = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component")) & _may_link("a", "b", percent) & once)
-    more = _verified(across.select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")), whole, percent, tables)
-    found = connected_components(links.union(more), tables)
+    # Texts of a large group of near copies seldom all link to one of them. A
+    # few more centres per shingle join most, before all pairs that are left.
+    for centres in (CENTRES, None):
+        # Only prefix shingles that still join several components can add links.
+        placed = prefixes.join(found, F.col("set_key") == F.col("node"), "left").select(
+            "shingle", "set_key", F.coalesce("component", "set_key").alias("component"))
+        mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        placed = tables.keep("mixed", placed.join(mixed.select("shingle"), "shingle", "left_semi").join(known, "set_key"))
+        a, b = placed.alias("a"), placed.alias("b")
+        apart = F.col("a.component") < F.col("b.component")
+        if centres:
+            lowest = Window.partitionBy("shingle").orderBy("set_key")
+            b = placed.withColumn("place", F.row_number().over(lowest)).where(F.col("place") <= centres).alias("b")
+            apart = F.col("a.component") != F.col("b.component")
+        once = F.array_min(F.array_intersect("a.prefix", "b.prefix")) == F.col("a.shingle")
+        across = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart & _may_link("a", "b", percent) & once)
+        more = _verified(across.select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")), whole, percent, tables)
+        links = links.union(more)
+        found = connected_components(links, tables)
 
     grouped = sets.select("id", "set_key", "size").join(found, F.col("set_key") == F.col("node"), "left").withColumn(
         "component", F.coalesce("component", "set_key"))
