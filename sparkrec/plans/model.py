@@ -18,6 +18,7 @@ from sparkrec.operators.ids import dense_index
 from sparkrec.operators.model import (
     ITEM,
     RATING,
+    SPLIT_NAMES,
     SPLIT_SEED,
     USER,
     best_point,
@@ -32,7 +33,7 @@ from sparkrec.operators.model import (
 )
 from sparkrec.operators.loading import typed_businesses, typed_users
 from sparkrec.operators.ranking import attach_attributes, ratings, round_rating
-from sparkrec.session import input_fingerprint, run_dir, task_count
+from sparkrec.session import input_fingerprint, run_dir
 from sparkrec.sources.params import parse_params, read_param_lines, write_param_file
 from sparkrec.sources.records import read_table, table_path
 from sparkrec.sources.tables import path_exists, read_keyed_table, store_keyed_table, write_keyed_table
@@ -75,18 +76,17 @@ def encoded_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_encoded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Cached train, validation and test ratings.
+    """Train, validation and test ratings, stored in the model folder.
 
-    Every grid fit passes over these, so they are kept in the session's
-    task count of partitions rather than however many the joins left.
+    Every grid fit passes over these; read from files, their partitions
+    follow their size.
     """
-    rows = with_split(encoded_ratings(spark, data_dir), seed=SPLIT_SEED)
-    n = task_count(spark)
-    parts = [
-        rows.where(F.col("split") == name).drop("split").coalesce(n).cache()
-        for name in ("train", "validation", "test")
-    ]
-    return parts[0], parts[1], parts[2]
+    rows = _stored(
+        spark, f"{model_dir(spark, data_dir)}/splits",
+        lambda: with_split(encoded_ratings(spark, data_dir), seed=SPLIT_SEED),
+    )
+    train, validation, test = (rows.where(F.col("split") == name).drop("split") for name in SPLIT_NAMES)
+    return train, validation, test
 
 
 def training_params(
@@ -119,7 +119,8 @@ def trained_model(
     path_of_params = params_path or table_path(data_dir, "param_lines")
     rank, iterations, reg = training_params(spark, path_of_params, params_fmt, run_id)
     path = f"{model_dir(spark, data_dir)}/als_r{rank}_i{iterations}_g{reg}"
-    if path_exists(spark, f"{path}/metadata"):
+    # The item factors are written last, so with them the model is whole.
+    if path_exists(spark, f"{path}/itemFactors/_SUCCESS"):
         return ALSModel.load(path)
     model = fit(encoded_ratings(spark, data_dir), rank, iterations, reg)
     model.write().overwrite().save(path)

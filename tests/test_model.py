@@ -13,7 +13,9 @@ from sparkrec.operators.model import (
     ITEM,
     USER,
     fit,
+    grid_search,
     known_pairs,
+    parameter_grid,
     predict,
     rmse,
     split_ratings,
@@ -44,6 +46,16 @@ def test_als_recovers_a_planted_low_rank_matrix(spark):
     assert cold.count() + known.count() == test.count()
 
 
+def test_grid_search_finds_the_same_however_many_fits_run_at_once(spark):
+    ratings = split_ratings(_planted(spark)).cache()
+    train, validation = (ratings.where(F.col("split") == name) for name in ("train", "validation"))
+    grid = parameter_grid([2, 3], [3], [0.1])
+    alone, together = (
+        [r["validation_rmse"] for r in grid_search(spark, train, validation, grid, parallelism=n).orderBy("grid_order").collect()]
+        for n in (1, 2))
+    assert np.allclose(alone, together, rtol=1e-5)
+
+
 def test_unseen_users_give_no_prediction(spark):
     ratings = _planted(spark)
     model = fit(ratings.where(F.col(USER) < 150), 4, 5, 0.01)
