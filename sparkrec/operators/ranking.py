@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkrec.functions.ids import natural_key_id, slot_id
-from sparkrec.session import checkpoint_dir, task_count
 from sparkrec.sources.tables import bucket_columns, cluster_by_bucket
 from sparkrec.operators.checkins import WEEK_COLUMN, explode_week
 
@@ -81,79 +80,21 @@ def enrich(scores: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFr
     )
 
 
-def _matching(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Null-safe equality of ``keys`` between two frames (a null key is a
-    group of its own, so it must match itself)."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def rank_within(
     df: DataFrame,
     by: Sequence[str] = ("user_id", "state"),
     score: str = "user_pred_rating",
     tie_break: str = "business_id",
     name: str = "rn",
-    hot_group_rows: int | None = 1_000_000,
 ) -> DataFrame:
     """Row number within ``by`` by ``score`` descending, ties by
     ``tie_break`` ascending. A null ``by`` value is a group of its own.
 
-    A window sorts each group in one task, which is fine for ordinary groups
-    but not for a group holding a large share of all rows. Groups with more
-    than ``hot_group_rows`` rows are therefore ranked apart: their rows are
-    range partitioned on (group, score, tie-break), so one group spreads
-    over many tasks; each task numbers its slice of a group, and each slice
-    is offset by the sizes of the same group's slices in earlier partitions.
-    The hot-group key table has at most ``rows / hot_group_rows`` rows and
-    the offset table one row per slice, so both are broadcast. ``None``
-    ranks every group with the plain window.
+    One task sorts a whole group, spilling to disk if need be. Grouped by
+    user and state, a group has at most one row per business of that state.
     """
-    order = [F.col(score).desc(), F.col(tie_break).asc()]
-    w = Window.partitionBy(*by).orderBy(*order)
-    if hot_group_rows is None:
-        return df.withColumn(name, F.row_number().over(w))
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_size"))
-    hot_keys = sizes.where(F.col("_size") > hot_group_rows).select(*by)
-    if hot_keys.isEmpty():
-        return df.withColumn(name, F.row_number().over(w))
-    hot_keys = F.broadcast(hot_keys)
-    normal = df.join(hot_keys, _matching(df, hot_keys, by), "left_anti")
-    hot = df.join(hot_keys, _matching(df, hot_keys, by), "left_semi")
-    ranked_normal = normal.withColumn(name, F.row_number().over(w))
-    ranked_hot = _rank_hot_groups(hot, list(by), order, name)
-    return ranked_normal.unionByName(ranked_hot)
-
-
-def _rank_hot_groups(hot: DataFrame, by: list[str], order: list[Column], name: str) -> DataFrame:
-    spark = hot.sparkSession
-    n = task_count(spark)
-    checkpoint_dir(spark)
-    # Range bounds come from sampling: pin the layout so that slice numbers
-    # and sizes agree between the steps below and on any recomputation.
-    laid = (
-        hot.repartitionByRange(n, *[F.col(c).asc() for c in by], *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    in_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
-    numbered = laid.withColumn("_local", F.row_number().over(in_slice))
-    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        laid.groupBy(*by, "_slice").agg(F.count(F.lit(1)).alias("_n"))
-        .select(*by, "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    )
-    offsets = F.broadcast(offsets.select(*[F.col(c).alias(f"_o_{c}") for c in by], "_slice", "_offset")
-                          .withColumnRenamed("_slice", "_o_slice"))
-    cond = F.col("_slice") == F.col("_o_slice")
-    for c in by:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
-    joined = numbered.join(offsets, cond)
-    keep = [c for c in hot.columns]
-    return joined.select(*keep, (F.col("_local") + F.col("_offset")).cast("int").alias(name))
+    w = Window.partitionBy(*by).orderBy(F.col(score).desc(), F.col(tie_break).asc())
+    return df.withColumn(name, F.row_number().over(w))
 
 
 def top_k_per_group(
@@ -222,10 +163,7 @@ def attach_weeks(recs: DataFrame, weeks: DataFrame, cluster: bool = True, bucket
     joined = recs.join(weeks.select("business_id", WEEK_COLUMN), "business_id")
     cols = [c for c in SERVING_COLUMNS if c != "uid"]
     if cluster:
-        # Several buckets per task slot, so that buckets of uneven size
-        # (users with many recommendations) even out across the slots.
-        n = buckets or 4 * task_count(recs.sparkSession)
-        joined = cluster_by_bucket(joined, ["user_id"], n)
+        joined = cluster_by_bucket(joined, ["user_id"], buckets)
     carry = bucket_columns(joined.columns)
     with_rec = joined.withColumn("_rec", natural_key_id("user_id", "business_id"))
     long = explode_week(with_rec, ["_rec", *cols, *carry])

@@ -19,7 +19,7 @@ WORKSPACE_CONF = "sparkrec.workspace"
 
 # Version of the stored-table layout; a layout change gets a new folder, so
 # tables written by an older layout are never read as the new one.
-WORKSPACE_LAYOUT = "layout-1"
+WORKSPACE_LAYOUT = "layout-2"
 
 
 def build_session(
@@ -58,12 +58,9 @@ def build_session(
 
 def task_count(spark: SparkSession) -> int:
     """Tasks to split a stage into when a job sets the count itself: the
-    session's shuffle partition setting, but at most twice the cluster's
-    task slots, so a default meant for large clusters does not make
-    hundreds of near-empty tasks and files on a small one."""
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slots = spark.sparkContext.defaultParallelism
-    return max(1, min(shuffle, 2 * slots))
+    session's ``spark.sql.shuffle.partitions``, which is to be sized to the
+    data. The executors that happen to be up do not change it."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

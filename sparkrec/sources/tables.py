@@ -3,8 +3,8 @@
 A keyed table is a Parquet folder partitioned by a hash bucket of its key.
 The bucket column is named ``key_bucket_<n>`` for a table of ``n`` buckets,
 so the table itself records how keys map to buckets. A new table gets as
-many buckets as the session splits a stage into (its shuffle partitions,
-at most twice the task slots), unless told otherwise.
+many buckets as the session has shuffle partitions, unless told otherwise;
+``rebucket_table`` copies a table that has outgrown its buckets into more.
 
 An upsert touches only the buckets its new rows fall in: it reads those
 buckets, keeps the old rows whose key is not being replaced, adds the new
@@ -54,12 +54,12 @@ def cluster_by_bucket(df: DataFrame, columns: Sequence[str], buckets: int | None
     arrays), so the expansion runs on as many tasks as there are buckets and
     each task writes one bucket file. ``columns`` must be determined by the
     table's key (the user of a recommendation, say), so that upserts find a
-    key's old row in the same bucket. The explicit task count keeps adaptive
-    execution from merging the small pre-expansion partitions.
+    key's old row in the same bucket. Rows go to the task with their bucket's
+    number, so no task gets two buckets while another gets none.
     """
     n = buckets or default_buckets(df.sparkSession)
     name = bucket_column(n)
-    return df.withColumn(name, key_bucket(columns, n)).repartition(n, name)
+    return df.withColumn(name, key_bucket(columns, n)).repartitionById(n, name)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -163,6 +163,16 @@ def write_keyed_table(
         .partitionBy(name).parquet(path))
 
 
+def rebucket_table(spark: SparkSession, path: str, new_path: str, keys: Sequence[str], buckets: int) -> None:
+    """Copy the keyed table at ``path`` to ``new_path`` with ``buckets`` buckets.
+
+    ``keys`` are the columns whose hash gives the bucket. The old table stays
+    as it is, so readers can move over when the copy is complete.
+    """
+    rows = cluster_by_bucket(read_keyed_table(spark, path), keys, buckets)
+    write_keyed_table(rows, new_path, keys, mode="overwrite")
+
+
 def rows_for_keys(
     spark: SparkSession, path: str, schema: T.StructType, requested: DataFrame, columns: Sequence[str]
 ) -> DataFrame:

@@ -312,17 +312,32 @@ def test_keyed_upsert_is_idempotent_and_never_removes(spark, tmp_path):
     assert values["k1"] == 100 and values["k2"] == 2 and values["new"] == 7
 
 
-def test_hot_group_ranking_equals_the_plain_window(spark):
+def test_ranking_numbers_each_group_with_ties_by_id(spark):
     from sparkrec.operators.ranking import rank_within
 
     rnd = random.Random(3)
-    rows = [("hot", "NV", f"b{i:04d}", float(rnd.randint(0, 40)) / 10) for i in range(3000)]
-    rows += [("hot", None, f"n{i:03d}", float(rnd.randint(0, 9))) for i in range(400)]
+    rows = [("busy", "NV", f"b{i:04d}", float(rnd.randint(0, 40)) / 10) for i in range(3000)]
+    rows += [("busy", None, f"n{i:03d}", float(rnd.randint(0, 9))) for i in range(400)]
     rows += [(f"u{i % 40}", "AZ", f"c{i:03d}", float(rnd.randint(0, 5))) for i in range(600)]
     df = spark.createDataFrame(rows, "user_id string, state string, business_id string, user_pred_rating double")
-    split = rank_within(df.repartition(5), ("user_id", "state"), hot_group_rows=100)
-    plain = rank_within(df, ("user_id", "state"), hot_group_rows=None)
-    assert sorted(split.collect(), key=repr) == sorted(plain.collect(), key=repr)
+    groups = {}
+    for row in sorted(rows, key=lambda r: (-r[3], r[2])):
+        groups.setdefault(row[:2], []).append(row)
+    expected = {(*row, n) for group in groups.values() for n, row in enumerate(group, start=1)}
+    assert {tuple(r) for r in rank_within(df.repartition(5)).collect()} == expected
+
+
+def test_rebucketed_table_has_the_same_rows(spark, tmp_path):
+    from sparkrec.sources.tables import rebucket_table
+
+    rows = spark.createDataFrame([(f"k{i}", i) for i in range(50)], "k string, v int")
+    write_keyed_table(rows, str(tmp_path / "few"), ["k"], mode="overwrite", buckets=2)
+    rebucket_table(spark, str(tmp_path / "few"), str(tmp_path / "many"), ["k"], 16)
+    assert sorted(read_keyed_table(spark, str(tmp_path / "many")).collect()) == sorted(rows.collect())
+    change = spark.createDataFrame([("k1", 100)], "k string, v int")
+    write_keyed_table(change, str(tmp_path / "many"), ["k"])
+    assert dict(read_keyed_table(spark, str(tmp_path / "many")).collect())["k1"] == 100
+    assert "key_bucket_16" in spark.read.parquet(str(tmp_path / "many")).columns
 
 
 def test_parameter_file_round_trip(spark, tmp_path):
