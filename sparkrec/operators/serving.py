@@ -105,6 +105,27 @@ def filter_checkins(slots: DataFrame, business_id: str, day: int | None = None)
     return out.where(F.col("day") == F.lit(day)) if day is not None else out
 
 
+def opened_charts(positions: DataFrame, favourites: DataFrame) -> DataFrame:
+    """Distinct ``(business_id, day)`` of the charts users open when they look
+    up their saved places: each favourite on every weekday (0 is Sunday, UTC)
+    on which its user sent a position.
+
+    Positions shrink to one row per user and weekday before the join."""
+    days_since_1970 = F.floor(F.unix_micros("ts") / F.lit(86_400_000_000))  # day 0 was a Thursday
+    seen = positions.select("user_id", F.pmod(days_since_1970 + 4, F.lit(7)).cast("int").alias("day")).where(
+        F.col("day").isNotNull()).distinct()
+    return favourites.select("user_id", "business_id").distinct().join(seen, "user_id").select("business_id", "day").distinct()
+
+
+def day_slots(weeks: DataFrame, lookups: DataFrame) -> DataFrame:
+    """``(business_id, day, hour, checkin)``: the 24 slots of every looked-up
+    ``(business_id, day)`` whose business has a weekly grid."""
+    hours = F.slice(F.col(WEEK_COLUMN), F.col("day") * 24 + 1, F.lit(24))
+    return lookups.join(weeks.select("business_id", WEEK_COLUMN), "business_id").select(
+        "business_id", "day", F.posexplode(hours).alias("hour", "checkin")
+    ).select("business_id", "day", "hour", F.col("checkin").cast("int").alias("checkin"))
+
+
 def state_markers(recs: DataFrame, state: str = "ON") -> DataFrame:
     """Map markers of every user's recommended places in one state."""
     return filter_state(recs, state).select(

@@ -8,8 +8,11 @@ already committed are not written twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from sparkrec.plans import inputs
 from sparkrec.plans.places import HAVERSINE_SQL
@@ -23,6 +26,7 @@ from sparkrec.streaming.alerts import (
     append_to_table,
     favourite_alerts,
     favourite_places,
+    keep_counts,
     keep_latest,
     prepared_places,
     recommendation_alerts,
@@ -52,20 +56,33 @@ def proximity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ALERTS_SCHEMA).parquet(table)
 
 
-def latest_alert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's current alert, kept from the alert stream."""
-    alerts = run_dir(spark, data_dir, "streams/proximity_alerts")
+def _kept_table(spark: SparkSession, data_dir: str, name: str, keep: Callable[..., StreamingQuery], schema: str) -> DataFrame:
+    """Drain the positions into alerts and these into the table ``name``."""
     alerts_table = favourite_alerts_job(
-        spark, table_path(data_dir, "positions"), read_table(spark, data_dir, "favourites"), alerts
-    )
-    base = run_dir(spark, data_dir, "streams/latest_alert")
-    keep_latest(spark, alerts_table, f"{base}/table", f"{base}/checkpoint").awaitTermination()
-    schema = T.StructType.fromDDL(
-        "user_id string, event_id bigint, ts timestamp, favourite_order int, business_id string, alert string"
+        spark, table_path(data_dir, "positions"), read_table(spark, data_dir, "favourites"),
+        run_dir(spark, data_dir, "streams/proximity_alerts"),
     )
+    base = run_dir(spark, data_dir, f"streams/{name}")
+    keep(spark, alerts_table, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    columns = T.StructType.fromDDL(schema)
     if not path_exists(spark, f"{base}/table"):
-        return spark.createDataFrame([], schema)
-    return read_keyed_table(spark, f"{base}/table", schema)
+        return spark.createDataFrame([], columns)
+    return read_keyed_table(spark, f"{base}/table", columns)
+
+
+def latest_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's current alert, kept from the alert stream."""
+    return _kept_table(
+        spark, data_dir, "latest_alert", keep_latest,
+        "user_id string, event_id bigint, ts timestamp, favourite_order int, business_id string, alert string",
+    )
+
+
+def alert_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts and distinct places alerted per user and UTC day, kept from the
+    alert stream."""
+    return _kept_table(
+        spark, data_dir, "alert_activity", keep_counts, "user_id string, day date, n_alerts bigint, n_places bigint")
 
 
 def recommendation_proximity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +139,12 @@ ranked AS (
 SELECT user_id, event_id, ts, favourite_order, business_id, alert FROM ranked WHERE rn = 1
 """
 
+ALERT_ACTIVITY_SQL = f"""
+WITH {_FAVOURITE_ALERT_CTES}
+SELECT user_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_alerts, count(DISTINCT business_id) AS n_places
+FROM alerts GROUP BY ALL
+"""
+
 RECOMMENDATION_PROXIMITY_ALERTS_SQL = f"""
 WITH {RECOMMEND_CTES},
 events AS (

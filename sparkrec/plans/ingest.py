@@ -160,9 +160,9 @@ def read_cells(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 def discover_leaf_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaf paths, flat names and types of the review, business and user
-    records, read from the stored files' own schemas."""
+    records: the union over the schemas of all stored files."""
     schemas = {
-        name: spark.read.parquet(table_path(data_dir, name)).schema
+        name: spark.read.option("mergeSchema", "true").parquet(table_path(data_dir, name)).schema
         for name in ("review_records", "business_records", "user_records")
     }
     return leaf_paths(spark, schemas)

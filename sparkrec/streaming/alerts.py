@@ -17,6 +17,8 @@ the changed users into a keyed table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,19 +132,41 @@ def latest_alerts(alerts: DataFrame) -> DataFrame:
     )
 
 
-def keep_latest(spark: SparkSession, alerts_path: str, table_path: str, checkpoint_path: str,
-                available_now: bool = True) -> StreamingQuery:
-    """Maintain the one-row-per-user table of current alerts from the alert
-    table, read as a stream. Changed users are upserted each micro-batch."""
+def alert_counts(alerts: DataFrame) -> DataFrame:
+    """Alerts and distinct places alerted, per user and UTC day of the event.
+
+    A user's places are the few favourites they saved, so the set kept for
+    each day stays small."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("int"))
+    return alerts.groupBy("user_id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n_alerts"), F.size(F.collect_set("business_id")).cast("long").alias("n_places"))
+
+
+def _keep(spark: SparkSession, alerts_path: str, summarise: Callable[[DataFrame], DataFrame], keys: list[str],
+          table_path: str, checkpoint_path: str, available_now: bool) -> StreamingQuery:
+    """Maintain a keyed table of ``summarise`` over the alert table, read as a
+    stream. Changed rows are upserted each micro-batch."""
     alerts = spark.readStream.schema(ALERTS_SCHEMA).parquet(alerts_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_keyed_table(batch, table_path, ["user_id"], mode="upsert")
+        write_keyed_table(batch, table_path, keys, mode="upsert")
 
     writer = (
-        latest_alerts(alerts).writeStream.outputMode("update")
+        summarise(alerts).writeStream.outputMode("update")
         .foreachBatch(upsert).option("checkpointLocation", checkpoint_path)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def keep_latest(spark: SparkSession, alerts_path: str, table_path: str, checkpoint_path: str,
+                available_now: bool = True) -> StreamingQuery:
+    """Maintain the one-row-per-user table of current alerts."""
+    return _keep(spark, alerts_path, latest_alerts, ["user_id"], table_path, checkpoint_path, available_now)
+
+
+def keep_counts(spark: SparkSession, alerts_path: str, table_path: str, checkpoint_path: str,
+                available_now: bool = True) -> StreamingQuery:
+    """Maintain the table of alert counts per user and day."""
+    return _keep(spark, alerts_path, alert_counts, ["user_id", "day"], table_path, checkpoint_path, available_now)

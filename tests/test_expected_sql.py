@@ -40,12 +40,14 @@ CASES = [
     ("checkins_for_users", recommend.checkins_for_users, recommend.CHECKINS_FOR_USERS_SQL),
     ("user_coverage", recommend.user_coverage, recommend.USER_COVERAGE_SQL),
     ("user_checkin_charts", recommend.user_checkin_charts, recommend.USER_CHECKIN_CHARTS_SQL),
+    ("business_day_checkins", recommend.business_day_checkins, recommend.BUSINESS_DAY_CHECKINS_SQL),
     ("read_best_params", model.read_best_params, model.READ_BEST_PARAMS_SQL),
     ("rating_matrix_summary", model.rating_matrix_summary, model.RATING_MATRIX_SUMMARY_SQL),
     ("split_ratings", model.split_ratings, model.SPLIT_RATINGS_SQL),
     ("candidate_pairs", model.candidate_pairs, model.CANDIDATE_PAIRS_SQL),
     ("proximity_alerts", alerts.proximity_alerts, alerts.PROXIMITY_ALERTS_SQL),
     ("latest_alert", alerts.latest_alert, alerts.LATEST_ALERT_SQL),
+    ("alert_activity", alerts.alert_activity, alerts.ALERT_ACTIVITY_SQL),
     ("recommendation_proximity_alerts", alerts.recommendation_proximity_alerts,
      alerts.RECOMMENDATION_PROXIMITY_ALERTS_SQL),
 ]
