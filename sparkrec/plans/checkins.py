@@ -20,9 +20,9 @@ from sparkrec.sources.tables import read_keyed_table
 
 
 def spread(weeks: DataFrame) -> DataFrame:
-    """Weekly arrays hash partitioned by business over the cluster's task
-    slots before they are exploded into 168 rows each, so the expansion runs
-    in parallel however few partitions the arrays arrived in."""
+    """Weekly arrays hash partitioned by business before they are exploded
+    into 168 rows each, so the expansion runs in parallel however few
+    partitions the arrays arrived in."""
     return weeks.repartition(task_count(weeks.sparkSession), "business_id")
 
 
