@@ -43,19 +43,21 @@ def typed_reviews(records: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def typed_reviews_from_cells(cells: DataFrame) -> DataFrame:
-    """The reviews table from flat CSV cells (all text, empty meaning null)."""
+    """The reviews table from flat CSV cells (all text, empty meaning null).
+
+    A count or star cell that is neither empty nor a number stops the job."""
     def cell(name: str) -> Column:
         return F.nullif(F.col(name), F.lit(""))
 
     return cells.select(
         cell("user_id").alias("user_id"),
         cell("review_id").alias("review_id"),
-        cell("votes_cool").try_cast("int").alias("votes_cool"),
+        cell("votes_cool").cast("double").cast("int").alias("votes_cool"),
         cell("business_id").alias("business_id"),
-        cell("votes_funny").try_cast("int").alias("votes_funny"),
-        cell("stars").try_cast("int").alias("stars"),
+        cell("votes_funny").cast("double").cast("int").alias("votes_funny"),
+        cell("stars").cast("double").cast("int").alias("stars"),
         parse_iso_date(cell("date")).alias("review_date"),
-        cell("votes_useful").try_cast("int").alias("votes_useful"),
+        cell("votes_useful").cast("double").cast("int").alias("votes_useful"),
     ).distinct()
 
 

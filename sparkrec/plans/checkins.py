@@ -11,12 +11,17 @@ from sparkrec.operators.checkins import (
     frequent_groups,
     local_weeks,
     recorded_weeks,
+    to_local_time,
+    weeks_from_wide,
+    wide_checkins,
 )
+from sparkrec.operators.loading import typed_checkins
 from sparkrec.plans.ingest import load_table
 from sparkrec.session import run_dir, task_count
+from sparkrec.sources.csv import CSV_READ_OPTIONS, write_csv
 from sparkrec.sources.records import read_records, table_path
 from sparkrec.sources.schemas import BUSINESS_RECORDS, CHECKIN_RECORDS, CHECKIN_SLOTS
-from sparkrec.sources.tables import read_keyed_table
+from sparkrec.sources.tables import read_keyed_table, store_keyed_table
 
 
 def spread(weeks: DataFrame) -> DataFrame:
@@ -79,6 +84,26 @@ def load_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_keyed_table(spark, out, report.schema)
 
 
+def load_flat_checkins(spark: SparkSession, business_path: str, flat_path: str, output_path: str) -> DataFrame:
+    """Load the check-ins table from flat files with one column per weekly slot.
+
+    Slot columns are named ``checkin_info_<hour>-<day>`` or
+    ``checkin_info.<hour>-<day>``. The stored table is replaced.
+    """
+    businesses = read_records(spark, business_path, BUSINESS_RECORDS)
+    weeks = weeks_from_wide(spark.read.options(**CSV_READ_OPTIONS).csv(flat_path))
+    slots = explode_week(spread(to_local_time(businesses, weeks)), ["business_id"])
+    return store_keyed_table(typed_checkins(slots), output_path, ["id"], mode="overwrite")
+
+
+def csv_to_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored check-ins table, loaded through the flat check-in export."""
+    flat = run_dir(spark, data_dir, "csv/checkins")
+    write_csv(wide_checkins(read_records(spark, table_path(data_dir, "checkin_records"), CHECKIN_RECORDS)), flat)
+    return load_flat_checkins(
+        spark, table_path(data_dir, "business_records"), flat, run_dir(spark, data_dir, "tables/checkins_from_csv"))
+
+
 def daily_checkin_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per business and weekday, the hourly local-time series and its ranges."""
     businesses = read_records(spark, table_path(data_dir, "business_records"), BUSINESS_RECORDS)
@@ -153,6 +178,8 @@ SELECT md5(to_json([business_id])) || '-' || CAST(day AS VARCHAR) || '-' || CAST
 FROM grid
 """
 
+CSV_TO_CHECKINS_SQL = LOAD_CHECKINS_SQL
+
 DAILY_CHECKIN_PROFILE_SQL = f"""
 WITH {LOCAL_GRID_CTES}
 SELECT business_id, day,

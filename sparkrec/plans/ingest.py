@@ -120,16 +120,16 @@ def load_table(
 
 def _cells_to_records(cells: DataFrame, schema: T.StructType) -> DataFrame:
     """Top-level scalar columns of CSV text cells cast to their record types;
-    empty cells are null."""
+    empty cells are null, and other text where a number is due stops the job."""
     out = []
     for f in schema.fields:
         if f.name in cells.columns and not isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)):
             cell = F.nullif(F.col(f.name), F.lit(""))
             if isinstance(f.dataType, T.IntegerType):
                 # Counts may be written with a decimal point ("3.0").
-                cell = cell.try_cast(T.DoubleType()).cast(T.IntegerType())
+                cell = cell.cast(T.DoubleType()).cast(T.IntegerType())
             elif not isinstance(f.dataType, T.StringType):
-                cell = cell.try_cast(f.dataType)
+                cell = cell.cast(f.dataType)
             out.append(cell.alias(f.name))
     return cells.select(*out)
 

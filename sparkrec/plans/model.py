@@ -48,7 +48,7 @@ def model_dir(spark: SparkSession, data_dir: str) -> str:
     return run_dir(spark, data_dir, f"model/{tag}")
 
 
-def _stored(spark: SparkSession, path: str, build) -> DataFrame:
+def stored(spark: SparkSession, path: str, build) -> DataFrame:
     """Read the table at ``path``, writing it with ``build()`` first if it
     has not been written yet."""
     if not path_exists(spark, f"{path}/_SUCCESS"):
@@ -61,8 +61,8 @@ def dictionaries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     review record (null stars included)."""
     records = read_table(spark, data_dir, "review_records")
     folder = model_dir(spark, data_dir)
-    users = _stored(spark, f"{folder}/user_index", lambda: dense_index(records, "user_id"))
-    items = _stored(spark, f"{folder}/business_index", lambda: dense_index(records, "business_id"))
+    users = stored(spark, f"{folder}/user_index", lambda: dense_index(records, "user_id"))
+    items = stored(spark, f"{folder}/business_index", lambda: dense_index(records, "business_id"))
     return users, items
 
 
@@ -81,7 +81,7 @@ def split_encoded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     Every grid fit passes over these; read from files, their partitions
     follow their size.
     """
-    rows = _stored(
+    rows = stored(
         spark, f"{model_dir(spark, data_dir)}/splits",
         lambda: with_split(encoded_ratings(spark, data_dir), seed=SPLIT_SEED),
     )
@@ -174,7 +174,7 @@ def grid_results(spark: SparkSession, data_dir: str) -> DataFrame:
         train, validation, _ = split_encoded(spark, data_dir)
         return grid_search(spark, train, validation, parameter_grid())
 
-    return _stored(spark, f"{model_dir(spark, data_dir)}/grid", build)
+    return stored(spark, f"{model_dir(spark, data_dir)}/grid", build)
 
 
 def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,16 @@ buckets, keeps the old rows whose key is not being replaced, adds the new
 rows, and swaps just those bucket folders in with a dynamic partition
 overwrite. Applying the same rows twice therefore gives the same table, and a
 row whose key is absent from a batch is never removed.
+
+The new content of the touched buckets is first written in full beside the
+table, under ``<path>.staged``. If a job stops during the swap, the next write
+to the table finishes it from there, so no stored row is lost. A table has one
+writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -22,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkrec.session import checkpoint_dir, task_count
+from sparkrec.session import task_count
 
 BUCKET_PREFIX = "key_bucket_"
 
@@ -71,6 +77,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def _swap_in(spark: SparkSession, staged: str, path: str, options: dict[str, str]) -> None:
+    """Replace the buckets of ``path`` that the ``staged`` table holds, and mark it as done."""
+    rows = try_read_table(spark, staged)
+    if rows is None:  # an upsert of no rows
+        return
+    name = bucket_columns(rows.columns)[0]
+    (rows.repartition(name).write.mode("overwrite").options(**options)
+        .option("partitionOverwriteMode", "dynamic").partitionBy(name).parquet(path))
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{staged}/_SWAPPED")
+    done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(done).close()
+
+
+def finish_interrupted_swap(spark: SparkSession, path: str) -> None:
+    """Finish an upsert of ``path`` that stopped while it swapped buckets in.
+
+    Every write to the table does so first. Staged buckets that were not
+    written in full are left out: the table was not touched yet.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.staged")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return
+    for status in fs.listStatus(folder):
+        staged = status.getPath().toString()
+        if path_exists(spark, f"{staged}/_SUCCESS") and not path_exists(spark, f"{staged}/_SWAPPED"):
+            _swap_in(spark, staged, path, {"compression": "zstd"})
+
+
 def try_read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a stored table, or ``None`` when nothing has been written there."""
     if not path_exists(spark, path):
@@ -129,6 +163,7 @@ def write_keyed_table(
     if mode not in ("upsert", "overwrite"):
         raise ValueError(f"unknown write mode {mode!r}; use 'upsert' or 'overwrite'")
     spark = df.sparkSession
+    finish_interrupted_swap(spark, path)
     existing = try_read_table(spark, path) if mode == "upsert" else None
     if existing is not None:
         stored = bucket_columns(existing.columns)
@@ -154,13 +189,13 @@ def write_keyed_table(
     old = existing.join(touched, name, "left_semi")
     kept = old.join(new.select(*keys, name), [*keys, name], "left_anti")
     merged = kept.select(*columns, name).unionByName(new.select(*columns, name))
-    # The merge reads the very folders it replaces, so its result is first
-    # written to reliable checkpoint storage; the overwrite then reads that.
-    checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    (merged.repartition(name).write.mode("overwrite").options(**writer_options)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(name).parquet(path))
+    # The merge reads the very folders it replaces, so its result is written
+    # in full before the swap begins.
+    staged = f"{path}.staged/{uuid.uuid4().hex}"
+    merged.repartition(name).write.options(**writer_options).partitionBy(name).parquet(staged)
+    _swap_in(spark, staged, path, writer_options)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def rebucket_table(spark: SparkSession, path: str, new_path: str, keys: Sequence[str], buckets: int) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sparkrec.plans import alerts, checkins, ingest, model, places, recommend
+from sparkrec.plans import alerts, checkins, ingest, model, places, recommend, similarity
 from tests.conftest import rows_of, sql_rows
 
 CASES = [
@@ -12,6 +12,7 @@ CASES = [
     ("checkin_slots_long", checkins.checkin_slots_long, checkins.CHECKIN_SLOTS_LONG_SQL),
     ("normalize_checkins", checkins.normalize_checkins, checkins.NORMALIZE_CHECKINS_SQL),
     ("load_checkins", checkins.load_checkins, checkins.LOAD_CHECKINS_SQL),
+    ("csv_to_checkins", checkins.csv_to_checkins, checkins.CSV_TO_CHECKINS_SQL),
     ("daily_checkin_profile", checkins.daily_checkin_profile, checkins.DAILY_CHECKIN_PROFILE_SQL),
     ("attach_region", places.attach_region, places.ATTACH_REGION_SQL),
     ("place_labels", places.place_labels, places.PLACE_LABELS_SQL),
@@ -45,6 +46,9 @@ CASES = [
     ("rating_matrix_summary", model.rating_matrix_summary, model.RATING_MATRIX_SUMMARY_SQL),
     ("split_ratings", model.split_ratings, model.SPLIT_RATINGS_SQL),
     ("candidate_pairs", model.candidate_pairs, model.CANDIDATE_PAIRS_SQL),
+    ("similar_businesses", similarity.similar_businesses, similarity.SIMILAR_BUSINESSES_SQL),
+    ("item_similarity_recommendations", similarity.item_similarity_recommendations,
+     similarity.ITEM_SIMILARITY_RECOMMENDATIONS_SQL),
     ("proximity_alerts", alerts.proximity_alerts, alerts.PROXIMITY_ALERTS_SQL),
     ("latest_alert", alerts.latest_alert, alerts.LATEST_ALERT_SQL),
     ("alert_activity", alerts.alert_activity, alerts.ALERT_ACTIVITY_SQL),

@@ -494,3 +494,49 @@ def test_reloaded_checkins_drop_businesses_that_no_longer_qualify(spark, tmp_pat
 
     assert store(101) == 101 * 168
     assert store(100) == 0
+
+
+def test_interrupted_upsert_is_finished_by_the_next_write(spark, tmp_path, monkeypatch):
+    import shutil
+
+    from sparkrec.sources import tables
+
+    path = str(tmp_path / "table")
+    write_keyed_table(spark.range(40).selectExpr("id AS k", "'old' AS v"), path, ["k"], buckets=2)
+    change = spark.createDataFrame([(1, "new")], "k long, v string")
+
+    def stop_halfway(session, staged, target, options):
+        for bucket in (tmp_path / "table.staged").glob("*/key_bucket_2=*"):
+            shutil.rmtree(tmp_path / "table" / bucket.name)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "_swap_in", stop_halfway)
+        with pytest.raises(InterruptedError):
+            write_keyed_table(change, path, ["k"])
+    assert read_keyed_table(spark, path).count() < 40
+    write_keyed_table(spark.createDataFrame([(99, "later")], "k long, v string"), path, ["k"])
+    write_keyed_table(change.limit(0), path, ["k"])
+    stored = {r.k: r.v for r in read_keyed_table(spark, path).collect()}
+    assert stored == {k: "old" for k in range(40)} | {1: "new", 99: "later"}
+
+
+def test_flat_checkins_refuse_text_counts(spark):
+    from sparkrec.operators.checkins import weeks_from_wide
+
+    cells = "business_id string, `checkin_info_0-0` string, `checkin_info_24-1` string"
+    week = weeks_from_wide(spark.createDataFrame([("b", "2", "ignored"), ("b", "2", None)], cells)).collect()
+    assert len(week) == 1 and week[0]["week"] == [2] + [0] * 167
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        weeks_from_wide(spark.createDataFrame([("b", "many", None)], cells)).collect()
+
+
+def test_neighbours_and_their_predictions(spark):
+    from sparkrec.operators.similarity import nearest_businesses, predict_from_neighbours
+
+    rated = spark.createDataFrame(
+        [("u", "a", 3.0), ("u", "b", 4.0), ("v", "b", 3.0), ("w", "c", 5.0)], "user_id string, business_id string, rating double")
+    near = nearest_businesses(rated)
+    assert {(r.business_id, r.rank, r.similar_business_id, float(r.similarity)) for r in near.collect()} == {("a", 1, "b", 0.8), ("b", 1, "a", 0.8)}
+    predicted = {(r.user_id, r.business_id): r.prediction for r in predict_from_neighbours(near, rated).collect()}
+    assert predicted == pytest.approx({("u", "a"): 4.0, ("v", "a"): 3.0, ("u", "b"): 3.0})
