@@ -101,3 +101,19 @@ def test_model_top_k_keeps_twenty_per_user_and_state(spark, sf001):
     assert all(n == min(20, per_state[state]) for (_, state), n in counts.items())
     ranks = sorted((r["user_id"], r["state"] or "", r["rank"]) for r in top.collect())
     assert all(r[2] >= 1 for r in ranks)
+
+
+def test_recommenders_are_compared_on_the_same_ratings(spark, sf0001):
+    from sparkrec.plans import similarity
+
+    chosen = model.select_model(spark, sf0001).first()
+    rows = {r["method"]: r for r in similarity.compare_recommenders(spark, sf0001).collect()}
+    assert rows["matrix_factorisation"]["test_rmse"] == chosen["test_rmse"]
+    assert {r["n_scored"] for r in rows.values()} == {chosen["n_test_scored"]}
+    train, _, test = (part.select("user_id", "business_id", "stars").collect() for part in model.split_encoded(spark, sf0001))
+    users, stars = {r["user_id"] for r in train}, {}
+    for r in train:
+        stars.setdefault(r["business_id"], []).append(r["stars"])
+    scored = [r for r in test if r["user_id"] in users and r["business_id"] in stars]
+    squares = [(r["stars"] - sum(stars[r["business_id"]]) / len(stars[r["business_id"]])) ** 2 for r in scored]
+    assert math.isclose(rows["business_mean"]["test_rmse"], math.sqrt(sum(squares) / len(scored)))
