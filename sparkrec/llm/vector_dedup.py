@@ -1,10 +1,7 @@
-"""Near-duplicate embeddings by sorted passes over random hashes."""
+"""Near-duplicate embeddings: all pairs of a label, compared in blocks."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -12,27 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrec.llm.components import connected_components
-from sparkrec.llm.running_totals import running_totals
 from sparkrec.llm.stage_tables import StageTables
 
+#: Labels with more distinct vectors than this are split into parts.
 BLOCK = 2048
-
-
-def passes_needed(group: int, window: int, similarity: float, missed: float) -> int:
-    """Passes after which a pair at the threshold is missed this rarely.
-
-    One random bit agrees for a pair at this cosine with probability
-    1 - angle / pi. Two vectors come within a window of each other once
-    about log2(group / window) leading bits agree.
-    """
-    agree = 1 - math.acos(similarity) / math.pi
-    bits = max(1.0, math.log2(max(group, 2) / window) + 2)
-    return max(2, math.ceil(math.log(missed) / math.log(1 - agree**bits)))
-
-
-def _directions(size: int, number: int) -> np.ndarray:
-    """63 random hyperplanes for one pass, the same in every task."""
-    return np.random.default_rng([number, size]).standard_normal((size, 63))
+#: Parts of a label, unless they would hold more than ``PART_NUMBERS`` numbers.
+PARTS = 16
+PART_NUMBERS = 1 << 21
+#: Cosines held at a time.
+COSINES = 1 << 21
 
 
 def _units(vectors: pd.Series) -> np.ndarray:
@@ -46,9 +31,46 @@ def _usable(vector: str) -> Column:
     return numbers.isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists(numbers, lambda x: x != 0)
 
 
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root`` after the classes of every ``a`` and its ``b`` become one."""
+    while len(a):
+        x, y = root[a], root[b]
+        root[np.maximum(x, y)] = np.minimum(x, y)
+        while (root != root[root]).any():
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = a[apart], b[apart]
+    return root
+
+
+def _compare(left: np.ndarray, right: np.ndarray | None, copies: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links of every vector, and the first vector of its class.
+
+    Compares ``left`` with ``right``, or with itself if that is None.
+    ``copies`` and the results are for the vectors of both, ``left`` first.
+    """
+    start = 0 if right is None else len(left)
+    others = left if right is None else right
+    links, root = np.zeros(len(copies)), np.arange(len(copies))
+    step = max(1, COSINES // len(others))
+    for at in range(0, len(left), step):
+        close = left[at:at + step] @ others.T >= similarity
+        own = np.arange(at, at + len(close))
+        if right is None:
+            close[own - at, own] = False
+        if not close.any():
+            continue
+        counted = close.astype(np.float64)
+        links[own] += counted @ copies[start:]
+        if right is not None:
+            links[start:] += copies[own] @ counted
+        a, b = np.nonzero(close & (root[own][:, None] != root[start:]))
+        root = _join(root, a + at, b + start)
+    return links.astype(np.int64), root
+
+
 def near_vector_classes(
-    rows: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label",
-    similarity: float = 0.93, window: int = 64, missed: float = 0.001,
+    rows: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label", similarity: float = 0.93,
 ) -> DataFrame:
     """``key``, ``n_links``, ``component_id`` and ``kept`` for every row.
 
@@ -57,82 +79,51 @@ def near_vector_classes(
     with a vector that is null, zero, or holds null or non-finite numbers,
     link with nothing; vectors of different lengths never link.
 
-    Equal vectors are one vector with a count. In every pass the vectors of a
-    label are sorted by the bits of random hyperplanes and each is compared
-    with the next ``window`` ones. The number of passes follows from the
-    largest label, so that a pair at the threshold is missed with a chance of
-    ``missed`` at any size. Passes only have to find each class: links are
-    then counted between all vectors of a class, in blocks of pairs, without
-    listing pairs. ``kept`` marks the smallest key of each class.
+    Equal vectors are one vector with a count. All pairs of a label are
+    compared, so no link is missed however its vectors lie; the work grows
+    with the square of a label's distinct vectors. A large label is dealt into
+    parts, and each pair of parts is compared on its own. That gives the links
+    of every vector and, instead of a list of pairs, one link from each vector
+    to the first of its class there. ``kept`` marks the smallest key of each
+    class.
     """
     tables = StageTables(rows.sparkSession)
     usable = _usable(vector) & F.col(label).isNotNull() & F.col(key).isNotNull()
     good = rows.where(usable).select(F.col(key).alias("id"), F.struct(label, F.size(vector)).alias("of"), F.col(vector).alias("vector"))
     same = tables.keep("same", good.groupBy("of", "vector").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
                        .select("node", "copies", F.xxhash64("of").alias("of"), "vector"))
-    largest = same.groupBy("of").count().agg(F.max("count")).first()[0] or 0
-    passes = passes_needed(largest, window, similarity, missed)
-
-    def hash_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, part in batch.groupby(batch["vector"].map(len)):
-                units = _units(part["vector"])
-                for number in range(passes):
-                    bits = units @ _directions(units.shape[1], number) > 0
-                    order = bits.astype(np.int64) @ (1 << np.arange(62, -1, -1, dtype=np.int64))
-                    yield part[["node", "of"]].assign(pass_no=number, bits=order)
-
-    keyed = same.select("node", "of", "vector").mapInPandas(hash_all, "node long, of long, pass_no int, bits long").withColumn("step", F.lit(1))
-    placed = running_totals(keyed, ["pass_no", "of"], ["bits", "node"], "step", tables)
-    # Each block also gets the first rows of the next one.
-    blocks = F.when((F.col("before") >= BLOCK) & (F.col("before") % BLOCK < window), F.array(F.floor(F.col("before") / BLOCK), F.floor(F.col("before") / BLOCK) - 1)).otherwise(F.array(F.floor(F.col("before") / BLOCK)))
-    spread = placed.select("node", "pass_no", "of", "before", F.explode(blocks).alias("block")).join(same.select("node", "vector"), "node")
-
-    def compare(group: pa.Table) -> pa.Table:
-        group = group.sort_by("before")
-        units, nodes = _units(group.column("vector").to_pandas()), group.column("node").to_numpy()
-        joined = np.zeros(len(nodes), dtype=bool)
-        a, b = [], []
-        for gap in range(1, min(window, len(nodes) - 1) + 1):
-            close = np.flatnonzero(np.einsum("ij,ij->i", units[:-gap], units[gap:]) >= similarity)
-            fresh = close[~joined[close + gap]]  # one earlier partner joins a vector to its class
-            joined[fresh + gap] = True
-            a.append(nodes[fresh]), b.append(nodes[fresh + gap])
-        return pa.table({"a": np.concatenate(a or [nodes[:0]]), "b": np.concatenate(b or [nodes[:0]])})
-
-    links = spread.groupBy("pass_no", "of", "block").applyInArrow(compare, "a long, b long").distinct()
-    found = connected_components(links, tables)
-    members = found.union(found.select("component", "component").distinct())
-    sizes = members.groupBy("component").agg(F.count("*").alias("size"))
-    members = tables.keep("members", members.join(sizes, "component").withColumn("step", F.lit(1)))
-    placed = running_totals(members, ["component"], ["node"], "step", tables)
-    # A small class is counted in one group with others; a large one in blocks of pairs.
-    parts = F.ceil(F.col("size") / BLOCK).cast("int")
-    part = F.floor(F.col("before") / BLOCK).cast("int")
-    few = F.lit(int(members.count() // BLOCK) + 1)
+    numbers = F.count("*") * F.max(F.size("vector"))
+    large = same.groupBy("of").agg(F.count("*").alias("size"), F.greatest(
+        F.ceil(numbers / PART_NUMBERS), F.least(F.lit(PARTS), F.ceil(F.count("*") / BLOCK))).cast("int").alias("parts"))
+    sized = same.join(F.broadcast(large.where(F.col("size") > BLOCK).drop("size")), "of", "left")
+    # Small labels are compared several to a group, a large one in pairs of parts.
+    parts = F.coalesce("parts", F.lit(1))
+    part = F.pmod(F.xxhash64("vector"), parts).cast("int")
+    few = F.lit(int(4 * same.count() // BLOCK) + 1)
     pairs = F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.struct(
         F.least(part, other).alias("i"), F.greatest(part, other).alias("j")))
-    spread = placed.select(
-        "node", "component", part.alias("part"), F.explode(pairs).alias("pair"),
-        F.when(parts == 1, F.pmod("component", few)).otherwise(F.col("component")).alias("batch"), (parts == 1).alias("small"),
-    ).join(same.select("node", "copies", "vector"), "node")
-
-    def count(group: pa.Table) -> pa.Table:
-        frame = group.to_pandas()
-        nodes, totals = [], []
-        for _, members in frame.groupby("component"):
-            units, copies, own = _units(members["vector"]), members["copies"].to_numpy(), members["part"].to_numpy()
-            first = members["pair"].iloc[0]
-            left, right = own == first["i"], own == first["j"]
-            close = units[left] @ units[right].T >= similarity
-            if first["i"] == first["j"]:
-                np.fill_diagonal(close, False)
-            else:
-                nodes.append(members["node"].to_numpy()[right]), totals.append(copies[left] @ close)
-            nodes.append(members["node"].to_numpy()[left]), totals.append(close @ copies[right])
-        return pa.table({"node": np.concatenate(nodes), "links": np.concatenate(totals).astype(np.int64)})
-
-    linked = spread.groupBy("small", "batch", "pair").applyInArrow(count, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
+    spread = sized.select(
+        "node", "copies", "of", "vector", part.alias("part"), F.explode(pairs).alias("pair"),
+        F.when(parts == 1, F.pmod("of", few)).otherwise(F.col("of")).alias("batch"), (parts == 1).alias("small"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        nodes, links, first = [], [], []
+        for _, members in group.to_pandas().groupby("of"):
+            members = members.sort_values(["part", "node"])
+            units, own, pair = _units(members["vector"]), members["part"].to_numpy(), members["pair"].iloc[0]
+            split = np.searchsorted(own, pair["i"], side="right")
+            if pair["i"] != pair["j"] and split in (0, len(own)):
+                continue
+            right = None if pair["i"] == pair["j"] else units[split:]
+            found, root = _compare(units[:split], right, members["copies"].to_numpy(dtype=np.float64), similarity)
+            linked, node = found > 0, members["node"].to_numpy()
+            nodes.append(node[linked]), links.append(found[linked]), first.append(node[root][linked])
+        none = np.empty(0, dtype=np.int64)
+        return pa.table({"node": np.concatenate([none, *nodes]), "links": np.concatenate([none, *links]), "first": np.concatenate([none, *first])})
+
+    compared = tables.keep("compared", spread.groupBy("small", "batch", "pair").applyInArrow(compare, "node long, links long, first long"))
+    found = connected_components(compared.select(F.col("node").alias("a"), F.col("first").alias("b")), tables)
+    linked = compared.groupBy("node").agg(F.sum("links").alias("links"))
     classes = same.select("node", "copies", "of", "vector").join(found, "node", "left").join(linked, "node", "left").select(
         "of", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
     every = rows.select(F.col(key).alias("id"), F.when(usable, F.xxhash64(F.struct(label, F.size(vector)))).alias("of"), F.col(vector).alias("vector"))

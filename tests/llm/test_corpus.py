@@ -93,6 +93,34 @@ def test_vector_links_match_brute_force(spark):
     assert {r.vec_id: r.n_links for r in got} == {i: int(n) for i, n in enumerate(links.sum(1))} | {i: 0 for i in range(201, 205)}
 
 
+def linked_classes(vectors: np.ndarray) -> tuple[list[int], list[int]]:
+    """Links and smallest member of the class of every vector, from all pairs."""
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    close = unit @ unit.T >= 0.93
+    smallest = np.arange(len(unit))
+    while (lower := np.array([smallest[row].min() for row in close])).tolist() != smallest.tolist():
+        smallest = lower
+    return (close.sum(1) - 1).tolist(), smallest.tolist()
+
+
+def vector_classes(spark, vectors: np.ndarray) -> tuple[list[int], list[int]]:
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = sorted(vector_dedup.near_vector_classes(rows).collect())
+    return [r.n_links for r in got], [r.component_id for r in got]
+
+
+def test_one_pair_joins_two_groups_of_vectors(spark):
+    rng = np.random.default_rng(1)
+    near, far = (0.2 * rng.standard_normal((150, 64)) / 8 for _ in range(2))
+    x, y = np.eye(64)[:2]
+    vectors = np.concatenate([x + near, np.cos(0.4215) * x + np.sin(0.4215) * y + far])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert (unit[:150] @ unit[150:].T >= 0.93).sum() == 1
+    expected = linked_classes(vectors)
+    assert set(expected[1]) == {0}
+    assert vector_classes(spark, vectors) == expected
+
+
 def test_packing_keeps_every_token(spark):
     rows = [(i, " ".join(words(i, i % 50)) if i % 9 else None, f"s{i % 3}") for i in range(120)]
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
