@@ -121,6 +121,17 @@ def test_one_pair_joins_two_groups_of_vectors(spark):
     assert vector_classes(spark, vectors) == expected
 
 
+def test_no_link_is_missed_where_vectors_lie_close(spark):
+    rng = np.random.default_rng(4)
+    around = lambda centres, by: centres + by * rng.standard_normal(centres.shape) / 8
+    # All 64 numbers long with a typical cosine of 0.8; each of the last 1000 has a partner near the threshold.
+    vectors = around(np.tile(np.eye(64)[0], (5000, 1)), 0.5)
+    vectors = np.concatenate([vectors, around(vectors[:1000], 0.4)])
+    expected = linked_classes(vectors)
+    assert sum(expected[0]) > 1000
+    assert vector_classes(spark, vectors) == expected
+
+
 def test_packing_keeps_every_token(spark):
     rows = [(i, " ".join(words(i, i % 50)) if i % 9 else None, f"s{i % 3}") for i in range(120)]
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
