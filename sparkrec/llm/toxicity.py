@@ -45,8 +45,8 @@ class Sentences:
         self.text_of_word = np.searchsorted(joined.starts, starts, side="right") - 1
 
 
-def _counted(sample: DataFrame, known: np.ndarray | None) -> DataFrame:
-    """In how many texts each feature occurs; of ``known`` ones only, if given."""
+def _counted(sample: DataFrame) -> DataFrame:
+    """In how many texts each feature occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,9 +55,7 @@ def _counted(sample: DataFrame, known: np.ndarray | None) -> DataFrame:
                 words = Sentences(texts)
                 order = np.argsort(words.text_of_word, kind="stable")
                 bounds = np.searchsorted(words.text_of_word[order], np.arange(len(texts) + 1))
-                for a, b in zip(bounds, bounds[1:]):
-                    features = np.unique(words.features[:, a:b])
-                    found.append(features if known is None else np.intersect1d(features, known, assume_unique=True))
+                found += [np.unique(words.features[:, a:b]) for a, b in zip(bounds, bounds[1:])]
             features, texts = np.unique(np.concatenate(found or [np.empty(0, np.uint64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(features.view(np.int64)), pa.array(texts)], names=["feature", "texts"])
 
@@ -70,13 +68,12 @@ def _toxic_features(sample: DataFrame, least: int, most: int) -> np.ndarray:
     sizes = {r["positive"]: r["count"] for r in sample.groupBy("positive").count().collect()}
     if len(sizes) < 2:
         return np.empty(0, dtype=np.uint64)
-    common = _counted(sample.where("positive"), None).where(F.col("texts") >= least)
-    toxic = {r["feature"]: r["texts"] for r in common.orderBy(F.col("texts").desc(), "feature").limit(10 * most).collect()}
-    known = np.sort(np.array(list(toxic), dtype=np.int64).view(np.uint64))
-    clean = {r["feature"]: r["texts"] for r in _counted(sample.where("not positive"), known).collect()}
-    lift = {f: np.log(n / sizes[True] / ((clean.get(f, 0) + 0.5) / sizes[False])) for f, n in toxic.items() if f}
-    best = sorted((f for f in lift if lift[f] > np.log(2)), key=lambda f: (-toxic[f] * lift[f], f))[:most]
-    return np.sort(np.array(best, dtype=np.int64).view(np.uint64))
+    toxic = _counted(sample.where("positive")).where((F.col("texts") >= least) & (F.col("feature") != 0))
+    clean = _counted(sample.where("not positive")).select("feature", F.col("texts").alias("clean"))
+    lift = F.log(F.col("texts") / sizes[True] / ((F.coalesce("clean", F.lit(0)) + 0.5) / sizes[False]))
+    typical = toxic.join(clean, "feature", "left").withColumn("lift", lift).where(F.col("lift") > float(np.log(2)))
+    best = typical.orderBy((F.col("texts") * F.col("lift")).desc(), "feature").limit(most).select("feature").collect()
+    return np.sort(np.array([r["feature"] for r in best], dtype=np.int64).view(np.uint64))
 
 
 def _bags(sample: DataFrame, known: np.ndarray) -> list:

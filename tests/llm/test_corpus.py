@@ -163,3 +163,13 @@ def test_toxicity_finds_the_sentence(spark):
     assert all((r.score >= 0.3) == r.positive for r in scored)
     for r in scored:
         assert [("Vilewort" in r.text[s["start"]:s["end"]]) for s in r.sentences] == [True] * r.positive
+
+
+def test_rare_insults_count_among_many_common_words(spark):
+    # Made-up words: two insults, each in half of the toxic texts, among words that all texts share.
+    common = " ".join(words(7, 60))
+    rows = [(f"{common}. You {('grumblewort', 'snivelpot')[i % 2]}.", True) for i in range(12)] + [(f"{common}. You friend.", False)] * 40
+    model = toxicity.train_toxicity(spark.createDataFrame(rows, "text string, positive boolean"), most_features=10)
+    scored = toxicity.score_toxicity(spark.createDataFrame([("You grumblewort.",), ("You friend.",)], "text string"), model)
+    scores = {r.text: r.score for r in scored.collect()}
+    assert scores["You grumblewort."] > 0.3 > scores["You friend."]
