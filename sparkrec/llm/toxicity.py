@@ -148,22 +148,26 @@ def train_toxicity(
 
 
 class FeatureWeights:
-    """Weights found by the top bits of a feature's hash, checked by all of them."""
+    """Weights by feature. A table of the hashes' top bits rules out most words before the search."""
 
     BITS = 20
 
     def __init__(self, features: np.ndarray, weights: np.ndarray):
-        self.features, self.weights = np.zeros(1 << self.BITS, dtype=np.uint64), np.zeros(1 << self.BITS)
-        order = np.argsort(np.abs(weights))  # where two features share a place, the heavier one stays
-        place = self.place(features[order])
-        self.features[place], self.weights[place] = features[order], weights[order]
+        order = np.argsort(features)
+        self.features, self.weights = features[order], weights[order]
+        self.taken = np.zeros(1 << self.BITS, dtype=bool)
+        self.taken[self.place(features)] = True
 
     def place(self, features: np.ndarray) -> np.ndarray:
         return (features >> np.uint64(64 - self.BITS)).astype(np.int64)
 
     def sums(self, features: np.ndarray) -> np.ndarray:
-        place = self.place(features)
-        return np.where(self.features[place] == features, self.weights[place], 0.0).sum(axis=0)
+        weights = np.zeros(features.shape)
+        likely = self.taken[self.place(features)]
+        found = features[likely]
+        at = np.minimum(np.searchsorted(self.features, found), len(self.features) - 1)
+        weights[likely] = np.where(self.features[at] == found, self.weights[at], 0.0)
+        return weights.sum(axis=0)
 
 
 def score_toxicity(rows: DataFrame, model: dict[str, np.ndarray | float], text: str = "text", offending: float = 0.3) -> DataFrame:

@@ -173,3 +173,9 @@ def test_rare_insults_count_among_many_common_words(spark):
     scored = toxicity.score_toxicity(spark.createDataFrame([("You grumblewort.",), ("You friend.",)], "text string"), model)
     scores = {r.text: r.score for r in scored.collect()}
     assert scores["You grumblewort."] > 0.3 > scores["You friend."]
+
+
+def test_features_with_equal_top_bits_keep_their_weights():
+    features = np.array([(5 << 44) + 2, (5 << 44) + 1, 9 << 44], dtype=np.uint64)
+    table = toxicity.FeatureWeights(features, np.array([1.0, 2.0, 4.0]))
+    assert table.sums(np.array([[*features, (5 << 44) + 3]], dtype=np.uint64)).tolist() == [1.0, 2.0, 4.0, 0.0]
