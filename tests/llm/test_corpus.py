@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sparkrec.llm import chat_trees, mixing, ngram_join, packing, quality_rules, sharding, toxicity, vector_dedup, warc
 
 TEXT = "doc_id long, text string, source string"
@@ -179,3 +180,10 @@ def test_features_with_equal_top_bits_keep_their_weights():
     features = np.array([(5 << 44) + 2, (5 << 44) + 1, 9 << 44], dtype=np.uint64)
     table = toxicity.FeatureWeights(features, np.array([1.0, 2.0, 4.0]))
     assert table.sums(np.array([[*features, (5 << 44) + 3]], dtype=np.uint64)).tolist() == [1.0, 2.0, 4.0, 0.0]
+
+
+def test_rows_with_a_repeated_id_are_documents_of_their_own(spark):
+    text, other = " ".join(words(8, 60)), " ".join(words(9, 60))
+    rows = [(7, text, "s"), (3, text, "s"), (3, text, "s"), (5, other, "s"), (5, text, "s"), (None, text, "s"), (8, "", "s")]
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, TEXT), "").collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(3, text, "s"), (5, other, "s"), (None, text, "s"), (8, "", "s")], key=repr)
