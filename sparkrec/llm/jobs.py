@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrec.llm import (
-    chat_trees, mixing, ngram_join, packing, quality_rules, sharding, site_quality, toxicity, vector_dedup, warc,
+    chat_trees, contamination, mixing, ngram_join, packing, quality_rules, sharding, site_quality, toxicity, vector_dedup, warc,
 )
 from sparkrec.llm.labelled import labelled_sample
 from sparkrec.llm.stage_tables import StageTables
@@ -108,3 +108,10 @@ def documents_by_site(spark: SparkSession, folder: str) -> DataFrame:
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Digests of all conversations as read back from their formatted text."""
     return chat_trees.conversation_digests(chat_trees.format_trees(chat_trees.reply_chain(turns)))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that repeat ten words in a row of a benchmark item."""
+    found = contamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
