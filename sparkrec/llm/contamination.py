@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from sparkrec.llm.stage_tables import StageTables
 
-WORD_BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: The ASCII characters between words: all but letters and digits.
+BREAKS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 
 #: Words of a shingle, or all words of an item that has fewer.
 SHINGLE = 3
@@ -27,9 +28,8 @@ def _let(value: Column, use) -> Column:
 
 def text_words(text: Column) -> Column:
     """Runs of digits, letters and non-ASCII characters, with A to Z in lower case."""
-    # Where no character is longer than a byte, lower() changes A to Z alone.
-    folded = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.array_remove(F.split(F.coalesce(folded, F.lit("")), WORD_BREAK), "")
+    spaced = F.translate(F.coalesce(text, F.lit("")), BREAKS + LETTERS, " " * len(BREAKS) + LETTERS.lower())
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _shingles(words: Column, size: int) -> Column:
