@@ -133,6 +133,14 @@ def test_no_link_is_missed_where_vectors_lie_close(spark):
     assert vector_classes(spark, vectors) == expected
 
 
+def test_passes_find_nearly_all_links_of_spread_vectors(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.standard_normal((5000, 64))
+    vectors = np.concatenate([vectors, vectors[:1000] + 0.36 * rng.standard_normal((1000, 64))])
+    expected = sum(linked_classes(vectors)[0])
+    assert 1500 < expected >= sum(vector_classes(spark, vectors)[0]) >= 0.98 * expected
+
+
 def test_packing_keeps_every_token(spark):
     rows = [(i, " ".join(words(i, i % 50)) if i % 9 else None, f"s{i % 3}") for i in range(120)]
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
