@@ -84,6 +84,12 @@ def load_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_keyed_table(spark, out, report.schema)
 
 
+def store_checkins(weeks: DataFrame, output_path: str) -> DataFrame:
+    """Replace the stored check-ins table by the slots of local-time weekly arrays."""
+    slots = explode_week(spread(weeks), ["business_id"])
+    return store_keyed_table(typed_checkins(slots), output_path, ["id"], mode="overwrite")
+
+
 def load_flat_checkins(spark: SparkSession, business_path: str, flat_path: str, output_path: str) -> DataFrame:
     """Load the check-ins table from flat files with one column per weekly slot.
 
@@ -92,8 +98,7 @@ def load_flat_checkins(spark: SparkSession, business_path: str, flat_path: str,
     """
     businesses = read_records(spark, business_path, BUSINESS_RECORDS)
     weeks = weeks_from_wide(spark.read.options(**CSV_READ_OPTIONS).csv(flat_path))
-    slots = explode_week(spread(to_local_time(businesses, weeks)), ["business_id"])
-    return store_keyed_table(typed_checkins(slots), output_path, ["id"], mode="overwrite")
+    return store_checkins(to_local_time(businesses, weeks), output_path)
 
 
 def csv_to_checkins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,12 +75,14 @@ def load_table(
     output_path: str,
     fmt: str = "parquet",
     mode: str = "upsert",
+    csv_columns: list[str] | None = None,
 ) -> LoadReport:
     """Load one kind of input into its stored, keyed table.
 
     ``kind`` is ``reviews``, ``businesses``, ``users`` or ``checkins``;
     ``fmt`` is the input format: ``parquet`` or ``json`` records, or ``csv``
-    files as :func:`export_csv` writes them. For reviews the report counts
+    files as :func:`export_csv` writes them; ``csv_columns`` names the columns
+    of flat files with more or fewer of them, in order. For reviews the report counts
     rows whose date text did not parse as a ``YYYY-MM-DD`` date.
     """
     if kind not in TABLE_KINDS:
@@ -88,7 +90,9 @@ def load_table(
     spec = TABLE_KINDS[kind]
     if fmt == "csv":
         columns = [leaf.column_name for leaf in leaves(spec.schema)]
-        cells = read_csv(spark, input_path, string_schema(columns))
+        cells = read_csv(spark, input_path, string_schema(csv_columns or columns))
+        missing = [c for c in columns if c not in cells.columns]
+        cells = cells.withColumns({c: F.lit(None).cast("string") for c in missing}).select(*columns)
         raw = cells if kind == "reviews" else _cells_to_records(cells, spec.schema)
         date_text = F.nullif(F.col("date"), F.lit("")) if kind == "reviews" else None
     else:
