@@ -7,6 +7,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sparkrec.operators.model import (
@@ -19,6 +20,8 @@ from sparkrec.operators.model import (
     predict,
     rmse,
     split_ratings,
+    last_levels,
+    levels_by_length,
     top_k_per_state,
 )
 from sparkrec.operators.ranking import round_rating, top_k_per_group
@@ -103,6 +106,29 @@ def test_blocked_top_k_per_state_equals_brute_force(spark):
     assert mismatch <= len(fast_keys) * 0.01
 
 
+def test_short_factors_are_left_out_and_none_is_missed(spark):
+    rng = np.random.default_rng(3)
+    # Ratings share one direction, as factors of real ratings do; lengths vary.
+    around = lambda n: np.array([2.0, 0, 0, 0]) + 0.3 * rng.standard_normal((n, 4))
+    users = {f"u{i:03d}": v for i, v in enumerate(around(200))}
+    items = {f"b{i:04d}": (("ON", None)[i % 3 == 0], v * rng.uniform(0.5, 1.2)) for i, v in enumerate(around(2400))}
+    uf = spark.createDataFrame([(u, v.tolist()) for u, v in users.items()], "user_id string, features array<float>")
+    itf = spark.createDataFrame([(b, s, v.tolist()) for b, (s, v) in items.items()], "business_id string, state string, features array<float>")
+    got = {(r.user_id, r.state, r["rank"]): float(r.user_pred_rating) for r in top_k_per_state(uf, itf, k=7, block_size=64).collect()}
+    for state in ("ON", None):
+        factors = np.array([v for s, v in items.values() if s == state], dtype=np.float32)
+        for user, vector in users.items():
+            best = np.sort(factors @ vector.astype(np.float32))[::-1][:7]
+            assert [got[user, state, n + 1] for n in range(7)] == [pytest.approx(b, abs=0.0051) for b in best]
+
+    placed, longest = levels_by_length(itf)
+    head = uf.alias("u").join(placed.where("level = 0").alias("i")).select(
+        "user_id", "state", F.aggregate(F.zip_with("u.features", "i.features", lambda a, b: a * b), F.lit(0.0).cast("float"), lambda t, x: t + x).alias("prediction"))
+    levels = last_levels(head, uf, longest, 7)
+    scored = levels.alias("l").join(placed.alias("p"), F.expr("l.state <=> p.state and p.level <= l.last_level")).count()
+    assert scored < 0.5 * len(users) * len(items)
+
+
 def test_model_recommendations_hold_the_model_top_k(spark, sf001):
     from sparkrec.plans.model import model_recommendations, model_top_k_per_state
 
