@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkrec.operators.ids import dense_index
+from sparkrec.operators.ids import dense_index, extended_index
 from sparkrec.operators.model import (
     ITEM,
     RATING,
@@ -36,7 +36,7 @@ from sparkrec.operators.ranking import attach_attributes, ratings, round_rating
 from sparkrec.session import input_fingerprint, run_dir
 from sparkrec.sources.params import parse_params, read_param_lines, write_param_file
 from sparkrec.sources.records import read_table, table_path
-from sparkrec.sources.tables import path_exists, read_keyed_table, store_keyed_table, write_keyed_table
+from sparkrec.sources.tables import newest_folder, path_exists, read_keyed_table, store_keyed_table, write_keyed_table
 
 # The tuning run whose parameters train the production model.
 TRAINING_RUN = "tuning-run-00"
@@ -56,14 +56,30 @@ def stored(spark: SparkSession, path: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _dictionary(spark: SparkSession, data_dir: str, column: str, table: str) -> DataFrame:
+    """The stored numbers of the ids in ``column`` of the review records.
+
+    For changed reviews the last dictionary of the same folder is carried on:
+    known ids keep their numbers and new ones follow. Only where ids have gone,
+    which would leave gaps, are all numbered anew.
+    """
+    def build() -> DataFrame:
+        ids = read_table(spark, data_dir, "review_records").select(column)
+        last = newest_folder(spark, run_dir(spark, data_dir, "model"), f"{table}/_SUCCESS")
+        if last is not None:
+            known = spark.read.parquet(f"{last}/{table}")
+            if known.join(ids, column, "left_anti").isEmpty():
+                return extended_index(known, ids, column)
+        return dense_index(ids, column)
+
+    return stored(spark, f"{model_dir(spark, data_dir)}/{table}", build)
+
+
 def dictionaries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The stored user and business id dictionaries of the model, over every
     review record (null stars included)."""
-    records = read_table(spark, data_dir, "review_records")
-    folder = model_dir(spark, data_dir)
-    users = stored(spark, f"{folder}/user_index", lambda: dense_index(records, "user_id"))
-    items = stored(spark, f"{folder}/business_index", lambda: dense_index(records, "business_id"))
-    return users, items
+    return (_dictionary(spark, data_dir, "user_id", "user_index"),
+            _dictionary(spark, data_dir, "business_id", "business_index"))
 
 
 def encoded_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,16 +256,20 @@ def chosen_users(rows: DataFrame, n: int = 10) -> DataFrame:
     return rows.select("user_id").distinct().orderBy("user_id").limit(n)
 
 
-def candidate_pair_rows(rows: DataFrame, n_users: int = 10) -> DataFrame:
+def candidate_pair_rows(rows: DataFrame, n_users: int = 10, numbers: DataFrame | None = None) -> DataFrame:
     """The chosen users crossed with every rated business.
 
     The chosen ids are at most ``n_users`` values, so they travel as a
     literal list and each business row is expanded into its ``n_users``
-    pairs in place: one pass over the businesses, no join."""
-    chosen = [r["user_id"] for r in chosen_users(rows, n_users).collect()]
+    pairs in place: one pass over the businesses, no join. ``numbers``, an id
+    dictionary, adds each user's number to the list."""
+    chosen = chosen_users(rows, n_users)
+    if numbers is not None:
+        chosen = chosen.join(numbers.withColumnRenamed("idx", USER), "user_id")
+    fields = ", ".join(f"{name}:{kind}" for name, kind in chosen.dtypes)
+    users = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in r.asDict().items()]) for r in chosen.collect()])
     items = rows.select("business_id").distinct()
-    users = F.array(*[F.lit(u) for u in chosen]) if chosen else F.array().cast("array<string>")
-    return items.select(F.explode(users).alias("user_id"), "business_id")
+    return items.select(F.inline(users.cast(f"array<struct<{fields}>>")), "business_id")
 
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,10 +286,8 @@ def predict_ratings_job(
     predictions keyed by (user_id, business_id)."""
     model = trained_model(spark, data_dir, params_path, params_fmt, run_id)
     users, items = dictionaries(spark, data_dir)
-    pairs = candidate_pair_rows(ratings(read_table(spark, data_dir, "review_records")), n_users)
-    encoded = pairs.join(users.withColumnRenamed("idx", USER), "user_id").join(
-        items.withColumnRenamed("idx", ITEM), "business_id"
-    )
+    pairs = candidate_pair_rows(ratings(read_table(spark, data_dir, "review_records")), n_users, users)
+    encoded = pairs.join(items.withColumnRenamed("idx", ITEM), "business_id")
     scored = predict(model, encoded).select(
         "user_id", "business_id", round_rating(F.col("prediction")).alias("user_pred_rating")
     )

@@ -77,6 +77,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def newest_folder(spark: SparkSession, root: str, complete: str) -> str | None:
+    """The folder under ``root`` whose file ``complete`` was written last, if any."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(root)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return None
+    found = []
+    for status in fs.listStatus(folder):
+        mark = jvm.org.apache.hadoop.fs.Path(f"{status.getPath().toString()}/{complete}")
+        if fs.exists(mark):
+            found.append((fs.getFileStatus(mark).getModificationTime(), status.getPath().toString()))
+    return max(found)[1] if found else None
+
+
 def _swap_in(spark: SparkSession, staged: str, path: str, options: dict[str, str]) -> None:
     """Replace the buckets of ``path`` that the ``staged`` table holds, and mark it as done."""
     rows = try_read_table(spark, staged)

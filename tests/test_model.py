@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sparkrec.operators import model as model_operators
 from sparkrec.operators.model import (
     ITEM,
     USER,
@@ -106,7 +107,8 @@ def test_blocked_top_k_per_state_equals_brute_force(spark):
     assert mismatch <= len(fast_keys) * 0.01
 
 
-def test_short_factors_are_left_out_and_none_is_missed(spark):
+def test_short_factors_are_left_out_and_none_is_missed(spark, monkeypatch):
+    monkeypatch.setattr(model_operators, "LEAST_IN_LEVEL", 64)
     rng = np.random.default_rng(3)
     # Ratings share one direction, as factors of real ratings do; lengths vary.
     around = lambda n: np.array([2.0, 0, 0, 0]) + 0.3 * rng.standard_normal((n, 4))

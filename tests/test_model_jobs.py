@@ -7,6 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from sparkrec.plans import ingest, model
+from sparkrec.sources.records import read_table
 from tests.conftest import duck
 
 
@@ -117,3 +118,15 @@ def test_recommenders_are_compared_on_the_same_ratings(spark, sf0001):
     scored = [r for r in test if r["user_id"] in users and r["business_id"] in stars]
     squares = [(r["stars"] - sum(stars[r["business_id"]]) / len(stars[r["business_id"]])) ** 2 for r in scored]
     assert math.isclose(rows["business_mean"]["test_rmse"], math.sqrt(sum(squares) / len(scored)))
+
+
+def test_known_ids_keep_their_numbers_when_reviews_arrive(spark, sf0001, tmp_path):
+    records = read_table(spark, sf0001, "review_records")
+    path = str(tmp_path / "review_records.parquet")
+    numbers = []
+    for share in (50, 100, 80):
+        part = records.where(F.pmod(F.xxhash64("user_id"), F.lit(100)) < share)
+        part.write.mode("overwrite").parquet(path)
+        numbers.append({r.user_id: r.idx for r in model.user_id_dictionary(spark, str(tmp_path)).collect()})
+        assert sorted(numbers[-1].values()) == list(range(part.select("user_id").distinct().count()))
+    assert numbers[0].items() < numbers[1].items()

@@ -27,6 +27,7 @@ from sparkrec.operators.ids import decode, dense_index, encode
 from sparkrec.operators.loading import parse_iso_date, typed_reviews
 from sparkrec.operators.model import best_point, split_ratings
 from sparkrec.operators.ranking import round_rating, top_k_per_group
+from sparkrec.operators.similarity import rating_pairs
 from sparkrec.sources.params import parse_params
 from sparkrec.sources.schemas import CHECKIN_RECORDS, REVIEW_RECORDS
 from sparkrec.sources.tables import read_keyed_table, write_keyed_table
@@ -540,3 +541,12 @@ def test_neighbours_and_their_predictions(spark):
     assert {(r.business_id, r.rank, r.similar_business_id, float(r.similarity)) for r in near.collect()} == {("a", 1, "b", 0.8), ("b", 1, "a", 0.8)}
     predicted = {(r.user_id, r.business_id): r.prediction for r in predict_from_neighbours(near, rated).collect()}
     assert predicted == pytest.approx({("u", "a"): 4.0, ("v", "a"): 3.0, ("u", "b"): 3.0})
+
+
+def test_a_busy_users_ratings_are_paired_in_tiles(spark):
+    rated = spark.createDataFrame(
+        [("busy", f"b{n:03d}", float(n % 5 + 1)) for n in range(90)] + [("u", "b001", 2.0), ("u", "b000", 5.0), ("one", "b003", 1.0)],
+        "user_id string, business_id string, rating double")
+    by_tiles, at_once = (sorted(map(tuple, rating_pairs(rated, tile).collect())) for tile in (10, 1000))
+    assert len(by_tiles) == 90 * 89 // 2 + 1
+    assert by_tiles == at_once and ("b000", "b001", 5.0, 2.0) in by_tiles
