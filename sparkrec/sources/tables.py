@@ -162,10 +162,11 @@ def write_keyed_table(
     buckets: int | None = None,
     options: dict[str, str] | None = None,
 ) -> None:
-    """Write ``df`` (unique in ``keys``) to the keyed table at ``path``.
+    """Write ``df`` to the keyed table at ``path``.
 
     ``mode="overwrite"`` replaces the whole table; ``mode="upsert"`` adds new
-    keys and replaces rows whose key exists. An existing table keeps its
+    keys and replaces rows whose key exists; where several rows share a key,
+    all old ones give way to all new ones. An existing table keeps its
     bucket count; a new one gets ``buckets`` (default: the session's task
     count). ``options`` pass through to the Parquet writer (zstd
     compression unless they say otherwise).

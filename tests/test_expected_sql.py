@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sparkrec.plans import alerts, checkins, cold_start, export_checks, ingest, model, places, recommend, similarity
+from sparkrec.plans import alerts, checkins, cold_start, export_checks, ingest, model, places, recommend, similarity, visits
 from tests.conftest import rows_of, sql_rows
 
 CASES = [
@@ -51,6 +51,7 @@ CASES = [
      similarity.ITEM_SIMILARITY_RECOMMENDATIONS_SQL),
     ("check_exports", export_checks.check_exports, export_checks.CHECK_EXPORTS_SQL),
     ("cold_start_recommendations", cold_start.cold_start_recommendations, cold_start.COLD_START_RECOMMENDATIONS_SQL),
+    ("place_visits", visits.place_visits, visits.PLACE_VISITS_SQL),
     ("proximity_alerts", alerts.proximity_alerts, alerts.PROXIMITY_ALERTS_SQL),
     ("latest_alert", alerts.latest_alert, alerts.LATEST_ALERT_SQL),
     ("alert_activity", alerts.alert_activity, alerts.ALERT_ACTIVITY_SQL),
