@@ -59,17 +59,22 @@ def read_json_lines(
     return reader.json(path)
 
 
-def stream_source_path(path: str) -> str:
+def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts for ``path``.
 
     The file source watches a folder or a glob. A single file is turned into a
     glob that matches only that file, so a finished table can be replayed as a
-    stream; folders and globs pass through.
+    stream; folders and globs pass through. The file system that serves the path
+    is asked, be it the local disk or a remote store.
     """
-    if "://" in path or _glob.has_magic(path) or not os.path.isfile(path):
+    if _glob.has_magic(path):
         return path
-    folder, name = os.path.split(path)
-    return os.path.join(folder, f"[{name[0]}]{name[1:]}")
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(file) or not fs.getFileStatus(file).isFile():
+        return path
+    folder, name = path.rsplit("/", 1) if "/" in path else (".", path)
+    return f"{folder}/[{name[0]}]{name[1:]}"
 
 
 def read_stream(
@@ -83,7 +88,7 @@ def read_stream(
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(stream_source_path(path))
+    return reader.load(stream_source_path(spark, path))
 
 
 def register_views(tables: dict[str, DataFrame]) -> None:
