@@ -126,7 +126,8 @@ def learn_rules(
     ``labelled`` has the columns of ``text_statistics`` and ``positive``.
     Sequential covering: a rule grows by the condition with the best gain on
     two thirds of the rows, is cut back to the length that is most precise on
-    the other third, and is kept if it then covers ``least_rows`` rejected
+    the other third (a hash of a row's statistics decides, so that copies stay
+    together and reruns agree), and is kept if it then covers ``least_rows`` rejected
     rows at ``least_precision``. The next rule learns from the rows that no
     rule covers yet. Each step is one aggregate, which returns counts per
     feature and threshold. An empty table gives no rules.
@@ -134,13 +135,15 @@ def learn_rules(
     tables = StageTables(labelled.sparkSession)
     names = list(FEATURES)
     shares = [0.005, 0.01, 0.02, *(n / 25 for n in range(1, 25)), 0.98, 0.99, 0.995]
-    found = labelled.agg(*[F.percentile_approx(F.expr(FEATURES[n]), shares, 2000).alias(str(i)) for i, n in enumerate(names)]).first()
+    # Exact up to about 100,000 rows, whatever their order; bounded in memory beyond.
+    found = labelled.agg(*[F.percentile_approx(F.expr(FEATURES[n]), shares, 100_000).alias(str(i)) for i, n in enumerate(names)]).first()
     if found[0] is None:
         return []
     cuts = [sorted(set(found[i])) for i in range(len(names))]
     place = lambda i: F.size(F.filter(F.array(*map(F.lit, cuts[i])), lambda cut: cut <= F.expr(FEATURES[names[i]])))
+    grows = F.pmod(F.xxhash64(*[F.expr(FEATURES[n]) for n in names]), F.lit(3)) > 0
     places = tables.keep("places", labelled.select(
-        F.col("positive"), (F.rand(3) < 0.67).alias("grows"), F.array(*[place(i) for i in range(len(names))]).alias("places"),
+        F.col("positive"), grows.alias("grows"), F.array(*[place(i) for i in range(len(names))]).alias("places"),
     ).coalesce(8))
 
     def inside(rule: list[tuple[int, bool, int]]) -> Column:

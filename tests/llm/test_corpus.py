@@ -159,6 +159,7 @@ def test_rules_find_planted_symbols(spark):
     rows = [(i, " ".join(w + "#" * (3 * (i % 5 == 0)) for w in words(i, 40)), i % 5 != 0) for i in range(300)]
     judged = quality_rules.judge_texts(spark.createDataFrame(rows, "doc_id long, text string, positive boolean"), [])
     rules = quality_rules.learn_rules(judged)
+    assert rules == quality_rules.learn_rules(judged.orderBy("n_words", "text").repartition(5)), "row order changes no rule"
     kept = quality_rules.judge_texts(spark.createDataFrame([*rows, (300, None, True), (301, "", True)], "doc_id long, text string, positive boolean"), rules)
     assert {r.doc_id for r in kept.where("kept").collect()} == {i for i, _, good in rows if good}
 
