@@ -7,10 +7,12 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sparkrec.operators import model as model_operators
+from sparkrec.operators.block_scores import best_per_block
 from sparkrec.operators.model import (
     ITEM,
     USER,
@@ -107,6 +109,22 @@ def test_blocked_top_k_per_state_equals_brute_force(spark):
     assert mismatch <= len(fast_keys) * 0.01
 
 
+def test_a_block_streams_past_businesses_and_keeps_few_of_them():
+    rng = np.random.default_rng(5)
+    users, items = rng.integers(1, 4, (40, 2)) / 2, rng.integers(0, 6, (3000, 2)) / 10  # many ties
+    lengths = np.linalg.norm(items, axis=1)
+    order = np.argsort(-lengths)
+    rows = [("0=ON", math.inf, f"u{n:02d}", v.tolist()) for n, v in enumerate(users)]
+    rows += [("0=ON", lengths[n], f"b{n:04d}", items[n].tolist()) for n in order]
+    columns = ["block", "length", "id", "features"]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(columns, row)) for row in rows[at:at + 70]]) for at in range(0, len(rows), 70)]
+    got = {(r["user_id"], r["rank"]): r["business_id"] for out in best_per_block(5, 0.011)(iter(batches)) for r in out.to_pylist()}
+    for u, user in enumerate(users):
+        best = sorted(range(len(items)), key=lambda n: (-round(float(items[n] @ user), 2), n))[:5]
+        assert [got[f"u{u:02d}", rank] for rank in range(1, 6)] == [f"b{n:04d}" for n in best]
+    assert len(got) == 40 * 5
+
+
 def test_short_factors_are_left_out_and_none_is_missed(spark, monkeypatch):
     monkeypatch.setattr(model_operators, "LEAST_IN_LEVEL", 64)
     rng = np.random.default_rng(3)
