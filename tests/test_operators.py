@@ -550,3 +550,5 @@ def test_a_busy_users_ratings_are_paired_in_tiles(spark):
     by_tiles, at_once = (sorted(map(tuple, rating_pairs(rated, tile).collect())) for tile in (10, 1000))
     assert len(by_tiles) == 90 * 89 // 2 + 1
     assert by_tiles == at_once and ("b000", "b001", 5.0, 2.0) in by_tiles
+    # However few bytes the ratings are, their many pairs are built in several tasks.
+    assert rating_pairs(rated, 10).select(F.spark_partition_id()).distinct().count() > 1
