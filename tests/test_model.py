@@ -62,6 +62,15 @@ def test_grid_search_finds_the_same_however_many_fits_run_at_once(spark):
     assert np.allclose(alone, together, rtol=1e-5)
 
 
+def test_fits_free_their_shuffle_files_early_and_find_the_same(spark):
+    ratings = _planted(spark)
+    assert model_operators.als(3, 5, 0.1).getCheckpointInterval() == 2
+    early, late = (
+        {r["id"]: r["features"] for r in fit(ratings, 3, 5, 0.1, **settings).itemFactors.collect()}
+        for settings in ({}, {"checkpointInterval": 10}))
+    assert early.keys() == late.keys() and all(np.allclose(early[n], late[n], rtol=1e-4) for n in early)
+
+
 def test_unseen_users_give_no_prediction(spark):
     ratings = _planted(spark)
     model = fit(ratings.where(F.col(USER) < 150), 4, 5, 0.01)
