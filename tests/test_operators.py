@@ -30,7 +30,7 @@ from sparkrec.operators.ranking import round_rating, top_k_per_group
 from sparkrec.operators.similarity import rating_pairs
 from sparkrec.sources.params import parse_params
 from sparkrec.sources.schemas import CHECKIN_RECORDS, REVIEW_RECORDS
-from sparkrec.sources.tables import read_keyed_table, write_keyed_table
+from sparkrec.sources.tables import cluster_by_bucket, read_keyed_table, write_keyed_table
 
 
 def test_leaf_paths_and_flat_names():
@@ -552,3 +552,13 @@ def test_a_busy_users_ratings_are_paired_in_tiles(spark):
     assert by_tiles == at_once and ("b000", "b001", 5.0, 2.0) in by_tiles
     # However few bytes the ratings are, their many pairs are built in several tasks.
     assert rating_pairs(rated, 10).select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_rows_grouped_by_bucket_are_written_without_a_sort(spark, tmp_path):
+    grouped = cluster_by_bucket(spark.range(50), ["id"], 4)
+    many = grouped.select("*", F.explode(F.sequence(F.lit(1), F.lit(3))).alias("n"))
+    write_keyed_table(many, str(tmp_path / "t"), ["id", "n"], mode="overwrite")
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(10_000)
+    assert "Sort" not in spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert sorted(map(tuple, read_keyed_table(spark, str(tmp_path / "t")).collect())) == [(i, n) for i in range(50) for n in (1, 2, 3)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
