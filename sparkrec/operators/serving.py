@@ -37,12 +37,12 @@ def recommendations_for(recs: DataFrame, requested: DataFrame) -> DataFrame:
     )
 
 
-def checkins_for(rec_slots: DataFrame, requested: DataFrame) -> DataFrame:
+def checkins_for(recs: DataFrame, weeks: DataFrame, requested: DataFrame) -> DataFrame:
     """``(user_id, business_id, day, hour, checkin)`` for everything
-    recommended to the requested users."""
-    return rec_slots.join(requested, "user_id", "left_semi").select(
-        "user_id", "business_id", "day", "hour", "checkin"
-    )
+    recommended to the requested users.
+
+    Users are matched while a recommendation is one row, before it becomes 168."""
+    return recommended_slots(recs.join(requested, "user_id", "left_semi"), weeks)
 
 
 def recommended_slots(recs: DataFrame, weeks: DataFrame) -> DataFrame:

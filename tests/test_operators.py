@@ -27,6 +27,7 @@ from sparkrec.operators.ids import decode, dense_index, encode
 from sparkrec.operators.loading import parse_iso_date, typed_reviews
 from sparkrec.operators.model import best_point, split_ratings
 from sparkrec.operators.ranking import round_rating, top_k_per_group
+from sparkrec.operators.serving import checkins_for
 from sparkrec.operators.similarity import rating_pairs
 from sparkrec.sources.params import parse_params
 from sparkrec.sources.schemas import CHECKIN_RECORDS, REVIEW_RECORDS
@@ -562,3 +563,12 @@ def test_rows_grouped_by_bucket_are_written_without_a_sort(spark, tmp_path):
     assert "Sort" not in spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
     assert sorted(map(tuple, read_keyed_table(spark, str(tmp_path / "t")).collect())) == [(i, n) for i in range(50) for n in (1, 2, 3)]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_requested_users_are_matched_before_weeks_become_slots(spark):
+    recs = spark.createDataFrame([("u", "b"), ("v", "b"), ("u", "closed")], "user_id string, business_id string")
+    weeks = spark.createDataFrame([("b", list(range(168)))], "business_id string, week array<int>")
+    slots = checkins_for(recs, weeks, spark.createDataFrame([("u",)], "user_id string"))
+    assert sorted(map(tuple, slots.collect())) == [("u", "b", s // 24, s % 24, s) for s in range(168)]
+    plan = slots._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("LeftSemi")
