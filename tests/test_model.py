@@ -17,6 +17,7 @@ from sparkrec.operators.model import (
     ITEM,
     USER,
     fit,
+    fits_at_once,
     grid_search,
     known_pairs,
     parameter_grid,
@@ -165,3 +166,7 @@ def test_model_recommendations_hold_the_model_top_k(spark, sf001):
     served = model_recommendations(spark, sf001).collect()
     assert {(r["user_id"], r["business_id"], r["user_pred_rating"]) for r in served} == top
     assert len({r["uid"] for r in served}) == len(served) == len(top)
+
+
+def test_large_grid_searches_run_fewer_fits_at_once():
+    assert [fits_at_once(n) for n in (0, 100_000, 250_000, 10_000_000)] == [9, 9, 4, 2]
