@@ -130,3 +130,10 @@ def test_known_ids_keep_their_numbers_when_reviews_arrive(spark, sf0001, tmp_pat
         numbers.append({r.user_id: r.idx for r in model.user_id_dictionary(spark, str(tmp_path)).collect()})
         assert sorted(numbers[-1].values()) == list(range(part.select("user_id").distinct().count()))
     assert numbers[0].items() < numbers[1].items()
+
+
+def test_a_model_is_trained_on_stored_ratings(spark, sf0001):
+    model.trained_model(spark, sf0001)
+    rows = spark.read.parquet(f"{model.model_dir(spark, sf0001)}/encoded_ratings")
+    assert rows.columns == ["user_idx", "business_idx", "stars"]
+    assert rows.count() == model.encode_ratings(spark, sf0001).count()
