@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import Row
@@ -26,7 +27,7 @@ from sparkrec.operators.geo import bounding_box, grid_clusters, parse_point_line
 from sparkrec.operators.ids import decode, dense_index, encode
 from sparkrec.operators.loading import parse_iso_date, typed_reviews
 from sparkrec.operators.model import best_point, split_ratings
-from sparkrec.operators.ranking import round_rating, top_k_per_group
+from sparkrec.operators.ranking import SERVING_COLUMNS, attach_attributes, round_rating, top_k_per_group
 from sparkrec.operators.serving import checkins_for
 from sparkrec.operators.similarity import rating_pairs
 from sparkrec.sources.params import parse_params
@@ -572,3 +573,15 @@ def test_requested_users_are_matched_before_weeks_become_slots(spark):
     assert sorted(map(tuple, slots.collect())) == [("u", "b", s // 24, s % 24, s) for s in range(168)]
     plan = slots._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate") < plan.index("LeftSemi")
+
+
+def test_names_join_ranked_rows_before_the_long_business_fields(spark):
+    top = spark.createDataFrame([("u", "b", 4.5), ("v", "b", 3.0), ("u", "gone", 5.0)], "user_id string, business_id string, user_pred_rating double")
+    places = spark.createDataFrame(
+        [("b", "Town", "1 Main St", 43.0, -80.0, "Place", True, 3, 4.0, "ON")],
+        "business_id string, city string, full_address string, latitude double, longitude double, name string, open boolean, review_count int, stars double, state string")
+    rows = attach_attributes(top, places, spark.createDataFrame([("u", "Ann")], "user_id string, name string"))
+    assert rows.columns == SERVING_COLUMNS
+    assert [tuple(r)[1:] for r in rows.collect()] == [("u", "Town", "b", "1 Main St", 43.0, -80.0, "Place", True, 3, 4.0, "ON", "Ann", 4.5)]
+    # The outermost join comes first in the plan's text.
+    assert re.findall(r"Join Inner, \((\w+)#", rows._jdf.queryExecution().optimizedPlan().toString()) == ["business_id", "user_id"]
