@@ -53,11 +53,10 @@ def favourite_places(favourites: DataFrame) -> DataFrame:
 
 
 def recommended_places(recs: DataFrame) -> DataFrame:
-    """The recommended places of each user, with the alert's fields."""
+    """Where each user's recommended places are. These rows are copied for the
+    salted join, so they hold nothing else."""
     return recs.select(
-        "user_id", "business_id", "user_pred_rating", "business_name", "business_full_address",
-        F.col("business_latitude").alias("latitude"), F.col("business_longitude").alias("longitude"),
-    )
+        "user_id", F.col("business_latitude").alias("latitude"), F.col("business_longitude").alias("longitude"))
 
 
 def prepared_places(places: DataFrame, salt_buckets: int = ALERT_SALT_BUCKETS) -> DataFrame:
@@ -90,11 +89,15 @@ def recommendation_alerts(
 ) -> DataFrame:
     """Alerts for positions strictly within ``meters`` of a place
     recommended to the user, one per (event, business). ``places`` may pass
-    :func:`prepared_places` of the recommendations, cached."""
+    :func:`prepared_places` of the recommendations, cached. Only near
+    places then meet the recommendations that lie there, with their texts."""
     places = places if places is not None else recommended_places(recs)
     points = positions.select("event_id", "ts", "user_id", "latitude", "longitude")
     pairs = within_radius(points, places, meters, on=["user_id"], salt_buckets=salt_buckets)
-    alerts = pairs.select(
+    there = recs.select(
+        "user_id", F.col("business_latitude").alias("place_latitude"), F.col("business_longitude").alias("place_longitude"),
+        "business_id", "user_pred_rating", "business_name", "business_full_address")
+    alerts = pairs.join(there, ["user_id", "place_latitude", "place_longitude"]).select(
         "event_id", "ts", "user_id", "business_id", "user_pred_rating", "distance_m",
         alert_text(F.col("business_name"), F.col("business_full_address")).alias("alert"),
     )

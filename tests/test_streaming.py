@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sparkrec.sources.records import read_stream
 from sparkrec.sources.schemas import POSITIONS, REVIEW_RECORDS
 from sparkrec.sources.tables import read_keyed_table
-from sparkrec.streaming.alerts import ALERTS_SCHEMA, append_to_table, favourite_alerts, keep_latest, latest_alerts
+from sparkrec.streaming.alerts import ALERTS_SCHEMA, append_to_table, favourite_alerts, keep_latest, latest_alerts, recommendation_alerts, recommended_places
 from sparkrec.operators.loading import typed_reviews
 from sparkrec.streaming.upsert import upsert_stream
 
@@ -96,3 +96,19 @@ def test_upsert_stream_replays_without_change(spark, tmp_path):
     stars = {r["review_id"]: r["stars"] for r in first}
     assert stars == {"r1": 5, "r2": 3}
     assert os.path.isdir(checkpoint)
+
+
+def test_recommended_places_are_copied_without_their_texts(spark):
+    # Made-up recommendations; two lie at the same place, one has no place.
+    recs = spark.createDataFrame(
+        [("u1", "b1", 4.0, "One", "1 Main St", 43.45, -80.49), ("u1", "b2", 3.0, "Two", "1 Main St", 43.45, -80.49),
+         ("u1", "b3", 5.0, "Far", "3 Side St", 36.1, -115.1), ("u2", "b1", 2.0, "One", "1 Main St", 43.45, -80.49),
+         ("u1", "b4", 5.0, "Lost", "", None, None)],
+        "user_id string, business_id string, user_pred_rating double, business_name string, "
+        "business_full_address string, business_latitude double, business_longitude double")
+    assert recommended_places(recs).columns == ["user_id", "latitude", "longitude"]
+    positions = _positions(spark, [(1, T0, "u1", 43.4501, -80.4901), (1, T0, "u1", 43.4501, -80.4901), (2, T0, "u2", 36.1, -115.1)])
+    alerts = recommendation_alerts(positions, recs).select("event_id", "business_id", "user_pred_rating", "alert").collect()
+    assert sorted(map(tuple, alerts)) == [
+        (1, "b1", 4.0, "Hey! Check out One! It is just near by at 1 Main St."),
+        (1, "b2", 3.0, "Hey! Check out Two! It is just near by at 1 Main St.")]
