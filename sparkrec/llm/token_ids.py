@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 
 from sparkrec.llm.text_arrays import ASCII_SPACE, BYTE_CODES, FOLDED_CODES, JoinedTexts
 
@@ -59,7 +60,7 @@ class WordTokenizer:
         self.known: dict[int, bytes] = {}
 
     def _learn(self, words: dict[int, str], whole: dict[int, str]) -> None:
-        ids = np.array(self.tokenizer.encode(" ".join(words.values()), add_special_tokens=False).ids, dtype=np.uint32)
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words.values())], add_special_tokens=False)[0].ids, dtype=np.uint32)
         ends = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else ids
         if len(ends) == len(words):
             raw, last = ids.tobytes(), 0
@@ -68,7 +69,7 @@ class WordTokenizer:
                 last = end
         else:
             whole = whole | words
-        encoded = self.tokenizer.encode_batch(list(whole.values()), add_special_tokens=False)
+        encoded = self.tokenizer.encode_batch_fast(list(whole.values()), add_special_tokens=False)
         self.known.update((word, np.array(e.ids, dtype=np.uint32).tobytes()) for word, e in zip(whole, encoded))
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
@@ -76,19 +77,24 @@ class WordTokenizer:
         joined = JoinedTexts(texts)
         starts, ends, kinds = _units(joined)
         joined.hash_with(np.where(kinds == WHOLE, BYTE_CODES[joined.bytes], FOLDED_CODES[joined.bytes]))
-        words, first, which = np.unique(joined.span_hashes(starts, ends), return_index=True, return_inverse=True)
-        keys = words.tolist()
-        new = [n for n, word in enumerate(keys) if word not in self.known]
+        # Hashed, not sorted: words are numbered as they first appear.
+        found = pa.array(joined.span_hashes(starts, ends)).dictionary_encode()
+        keys, which = found.dictionary.to_numpy().tolist(), found.indices.to_numpy()
+        first = np.empty(len(keys), dtype=np.int64)
+        first[which[::-1]] = np.arange(len(which))[::-1]
+        pieces = list(map(self.known.get, keys))
+        new = [n for n, piece in enumerate(pieces) if piece is None]
         if len(self.known) + len(new) > self.MOST_WORDS:
-            self.known.clear()
-            new = list(range(len(keys)))
+            # Most words of these texts are common ones and will come again.
+            self.known = {word: piece for word, piece in zip(keys, pieces) if piece is not None}
         if new:
             raw, parts = joined.bytes.tobytes(), ({}, {})
             for n in new:
                 at = first[n]
                 parts[int(kinds[starts[at]] == WHOLE)][keys[n]] = raw[starts[at]:ends[at]].decode()
             self._learn(*parts)
-        pieces = [self.known[word] for word in keys]
+            for n in new:
+                pieces[n] = self.known[keys[n]]
         sizes = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces)) // 4
         pool = np.frombuffer(b"".join(pieces), dtype=np.uint32)
         pool_starts = np.cumsum(sizes) - sizes
